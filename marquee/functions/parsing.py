@@ -80,7 +80,7 @@ def to_string_array(value: Column) -> Column:
 
 def to_date_strict(value: Column) -> Column:
     """A valid ``yyyy-MM-dd`` date, else NULL."""
-    return F.when(value.rlike(_DATE_SHAPE), F.try_to_date(value, F.lit("yyyy-MM-dd")))
+    return F.when(value.rlike(_DATE_SHAPE), F.try_to_date(value, "yyyy-MM-dd"))
 
 
 def to_int_strict(value: Column) -> Column:
