@@ -52,13 +52,24 @@ def split_hot_join(
     rows_per_split: int = ROWS_PER_SPLIT,
     max_splits: int = MAX_SPLITS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    how: str = "inner",
 ) -> DataFrame:
-    """``left.join(right, keys, "inner")`` with hot left keys split over several tasks.
+    """``left.join(right, keys, how)`` with hot left keys split over several tasks.
 
-    Put the side expected to hold the hot keys on the left. Output columns: the keys, then the
-    other left columns, then the other right columns.
+    ``how`` is ``"inner"`` or ``"left"``; a left row of a hot key meets every right row of its
+    key in its own split, so both kinds keep their meaning. Put the side expected to hold the hot
+    keys on the left. Output columns: the keys, then the other left columns, then the other right
+    columns.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
+    # A NULL key matches nothing: such left rows skip the join (kept with NULLs by a left join).
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    unmatched = left.where(has_null)
+    left = left.where(~has_null)
     hot = F.broadcast(hot_keys(left, keys, hot_rows, rows_per_split, max_splits, max_hot_keys))
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
@@ -70,8 +81,13 @@ def split_hot_join(
     right_hot = right.join(hot, keys, "inner").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
     )
-    hot_pairs = left_hot.drop(_SPLITS).join(right_hot.drop(_SPLITS), keys + [_SALT], "inner")
+    hot_pairs = left_hot.drop(_SPLITS).join(right_hot.drop(_SPLITS), keys + [_SALT], how)
 
-    cold_pairs = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, "inner")
+    cold_pairs = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, how)
     columns = keys + left_cols + right_cols
-    return hot_pairs.select(*columns).unionByName(cold_pairs.select(*columns))
+    result = hot_pairs.select(*columns).unionByName(cold_pairs.select(*columns))
+    if how == "left":
+        right_types = {f.name: f.dataType for f in right.schema.fields}
+        padded = unmatched.select(*keys, *left_cols, *[F.lit(None).cast(right_types[c]).alias(c) for c in right_cols])
+        result = result.unionByName(padded)
+    return result
