@@ -135,3 +135,56 @@ def title_platform_presence(listings: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("platform")).alias("platforms"), F.count("*").alias("n_rows")
     )
     return per_title.where(F.size("platforms") >= 2)
+
+
+def tag_platform_pairs(rows: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """Copy each row once per platform pair it belongs to as the ``side`` ('left' or 'right')
+    member, adding ``left_platform`` and ``right_platform``. A row meets at most the number of
+    platforms minus one pairs, and equi-joining the two tagged sides on (key, pair) pairs rows of
+    different platforms only."""
+    member = pairs.select("left_platform", "right_platform", F.col(f"{side}_platform").alias("platform"))
+    return rows.join(member, "platform")
+
+
+def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Works two platforms share although their titles differ in case, spacing, Unicode form,
+    punctuation or a quote cut off by the naive load.
+
+    One row per pair of distinct titles on different platforms (left with the smaller
+    platform_id): ``left_platform, right_platform, left_title, right_title, match, left_rows,
+    right_rows``. ``match`` is ``exact`` for equal titles, ``normalized`` for titles equal after
+    NFKC, case folding and dropping punctuation and extra spaces, and ``cut_off`` for a title cut
+    at its first comma (``"Wait`` for ``Wait, Please``). Matching works on distinct titles, so a
+    title repeated on many rows costs one row.
+    """
+    from marquee.functions.text import fold_unicode, head_before_comma, is_cut_off, match_key
+
+    titles = title_counts(listings)
+    folded = titles.select("platform", "title", "n", fold_unicode("title").alias("folded"))
+    keyed = folded.select(
+        "platform",
+        "title",
+        "n",
+        match_key(F.col("folded")).alias("full_key"),
+        match_key(head_before_comma(F.col("folded"))).alias("head_key"),
+        F.when(is_cut_off(F.col("title")), match_key(F.col("folded"))).alias("cut_key"),
+    )
+    pairs = platform_pairs(platforms)
+
+    def side(df: DataFrame, name: str, key: str) -> DataFrame:
+        tagged = tag_platform_pairs(df.where(F.col(key).isNotNull() & (F.col(key) != "")), pairs, name)
+        return tagged.select(
+            "left_platform", "right_platform", F.col(key).alias("key"),
+            F.col("title").alias(f"{name}_title"), F.col("n").alias(f"{name}_rows"),
+        )
+
+    on = ["left_platform", "right_platform", "key"]
+    same = side(keyed, "left", "full_key").join(side(keyed, "right", "full_key"), on)
+    same = same.withColumn(
+        "match", F.when(F.col("left_title") == F.col("right_title"), "exact").otherwise("normalized")
+    )
+    cut_left = side(keyed, "left", "cut_key").join(side(keyed, "right", "head_key"), on)
+    cut_right = side(keyed, "left", "head_key").join(side(keyed, "right", "cut_key"), on)
+    cut = cut_left.unionByName(cut_right).withColumn("match", F.lit("cut_off"))
+    columns = ["left_platform", "right_platform", "left_title", "right_title", "match", "left_rows", "right_rows"]
+    return same.select(*columns).unionByName(cut.select(*columns))
