@@ -68,12 +68,16 @@ def match_index(listings: DataFrame) -> DataFrame:
     return sizes.join(shown, group, "left")
 
 
-def lookup_answers(requests: DataFrame, platforms: DataFrame, listings: DataFrame, **split) -> DataFrame:
-    """``request_id, kind, term, platform, n_matches, show_ids`` for every distinct request."""
+def lookup_answers(
+    requests: DataFrame, platforms: DataFrame, listings: DataFrame | None = None, index: DataFrame | None = None, **split
+) -> DataFrame:
+    """``request_id, platform_id, kind, term, platform, n_matches, show_ids`` for every distinct
+    request, against the catalog or a match index built from it earlier."""
     asked = with_platform(distinct_requests(requests), platforms).select(
         "request_id", "platform_id", "kind", "term", "platform", lookup_key(F.col("kind"), F.col("term")).alias("key")
     )
-    index = match_index(listings)
+    if index is None:
+        index = match_index(listings)
     joined = split_hot_join(asked, index, ["platform", "kind", "key"], how="left", **split)
     return joined.select(
         "request_id",
