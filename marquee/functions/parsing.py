@@ -34,10 +34,11 @@ _DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INT_SHAPE = "^[+-]?[0-9]+$"
 
 # One field of a quoted line, anchored at the line start or just after a comma and ending before
-# a comma or the line end. Group 1: a closed quoted field's body; group 2: the body of a quote that
-# never closes; group 3: an unquoted field. Exactly one group takes part in each match.
-_QUOTED_BODY = r'"((?>""|[^"]|"(?!,|\z))*)"(?=,|\z)'
-QUOTED_FIELD_PATTERN = r"(?:(?<=,)|\A)(?:" + _QUOTED_BODY + r'|"((?s).*)|([^,]*))(?=,|\z)'
+# a comma or the line end: a closed quoted field, a quote that never closes (the rest of the
+# line), or an unquoted field. Possessive runs keep the scan linear in the line length.
+QUOTED_FIELD_PATTERN = r'(?:(?<=,)|\A)(?:"(?>[^"]++|""|"(?!,|\z))*+"(?=,|\z)|"(?s:.*)|[^,]*+)(?=,|\z)'
+# A whole field that is a closed quoted field.
+_CLOSED_FIELD = r'^"(?>[^"]++|""|"(?!,|\z))*+"\z'
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -51,17 +52,20 @@ def naive_fields(line: Column) -> Column:
 
 
 def quoted_fields(line: Column) -> Column:
-    """Cut a line into fields honouring double-quoted fields; quotes are removed and unescaped."""
-    clean = strip_carriage_return(line)
-    pattern = F.lit(QUOTED_FIELD_PATTERN)
-    closed = F.regexp_extract_all(clean, pattern, F.lit(1))
-    unclosed = F.regexp_extract_all(clean, pattern, F.lit(2))
-    plain = F.regexp_extract_all(clean, pattern, F.lit(3))
-    return F.zip_with(
-        F.zip_with(closed, unclosed, lambda a, b: F.concat(a, b)),
-        plain,
-        lambda q, p: F.concat(F.replace(q, F.lit('""'), F.lit('"')), p),
-    )
+    """Cut a line into fields honouring double-quoted fields; quotes are removed and unescaped.
+
+    One regex scan cuts the line; only fields that start with a quote are then unwrapped. A
+    quote that never closes can only be the last field, so only that one is checked again.
+    """
+    raw = F.regexp_extract_all(strip_carriage_return(line), F.lit(QUOTED_FIELD_PATTERN), F.lit(0))
+    last = F.size(raw) - 1
+
+    def unquote(f: Column, i: Column) -> Column:
+        closed = (i < last) | f.rlike(_CLOSED_FIELD)
+        body = F.when(closed, F.substr(f, F.lit(2), F.length(f) - 2)).otherwise(F.substr(f, F.lit(2)))
+        return F.when(f.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
+
+    return F.transform(raw, unquote)
 
 
 def field(fields: Column, index: int) -> Column:

@@ -28,8 +28,10 @@ SNAPSHOT_COLUMNS = ["platform", "source_file", "line_no"] + CATALOG_COLUMNS
 def parse_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Typed catalog rows from export lines, keeping platform, file, line number and arrival."""
     fields = quoted_fields(F.col("line")) if quoted else naive_fields(F.col("line"))
-    return lines.select(
-        "platform", "source_file", "line_no", "received_at", *typed_catalog_columns(fields)
+    # The field array is its own projection, so the split runs once per line, not once per field.
+    split = lines.select("platform", "source_file", "line_no", "received_at", fields.alias("fields"))
+    return split.select(
+        "platform", "source_file", "line_no", "received_at", *typed_catalog_columns(F.col("fields"))
     )
 
 
