@@ -112,7 +112,10 @@ def export_date(source_file: Column) -> Column:
 
 
 def show_id_of_line(line: Column) -> Column:
-    """A line's show id: its text before the first comma, without a leading byte-order mark,
-    when it is ``s`` followed by ASCII digits; else NULL."""
-    first = F.regexp_replace(F.split_part(strip_carriage_return(line), F.lit(","), F.lit(1)), "^﻿", "")
+    """A line's show id: its text before the first comma, without a trailing carriage return or
+    a leading byte-order mark, when it is ``s`` followed by ASCII digits; else NULL.
+
+    Only the text before the first comma is looked at; the rest of the line is never split.
+    """
+    first = F.regexp_replace(strip_carriage_return(F.substring_index(line, ",", 1)), "^\ufeff", "")
     return F.when(first.rlike("^s[0-9]+$"), first)

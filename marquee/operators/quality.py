@@ -81,39 +81,34 @@ def listing_duplicates(listings: DataFrame) -> DataFrame:
 def snapshot_changes(lines: DataFrame) -> DataFrame:
     """Shows added, removed and kept between consecutive full exports of each platform.
 
-    A snapshot is the set of distinct show ids of one platform and export date. Each id of a
-    snapshot is tagged as present now, and each id of the previous snapshot is re-keyed to the
-    next export date and tagged as present before; one aggregation over the union then classifies
-    every id, so no set is ever gathered in one place.
+    A snapshot is the set of distinct show ids of one platform and export date. One distinct
+    pass gives the snapshots and the export dates; a small mapping then sends each snapshot id to
+    the step it is the current side of and to the step it is the previous side of, so a single
+    join and one aggregation per id classify every id without gathering any set in one place.
     """
-    ids = (
-        lines.select(
-            "platform",
-            export_date(F.col("source_file")).alias("export_date"),
-            show_id_of_line(F.col("line")).alias("show_id"),
-        )
-        .where(F.col("show_id").isNotNull() & F.col("export_date").isNotNull())
-        .distinct()
-    )
-    dates = (
-        lines.select("platform", export_date(F.col("source_file")).alias("export_date"))
-        .where(F.col("export_date").isNotNull())
-        .distinct()
-    )
+    seen = lines.select(
+        "platform",
+        export_date(F.col("source_file")).alias("export_date"),
+        show_id_of_line(F.col("line")).alias("show_id"),
+    ).where(F.col("export_date").isNotNull()).distinct()
+    dates = seen.select("platform", "export_date").distinct()
     steps = dates.withColumn(
         "previous_date", F.lag("export_date").over(Window.partitionBy("platform").orderBy("export_date"))
     ).where(F.col("previous_date").isNotNull())
-    now = ids.join(steps, ["platform", "export_date"]).select(
-        "platform", "export_date", "previous_date", "show_id", F.lit(1).alias("now"), F.lit(0).alias("before")
-    )
-    before = ids.withColumnRenamed("export_date", "previous_date").join(steps, ["platform", "previous_date"]).select(
-        "platform", "export_date", "previous_date", "show_id", F.lit(0).alias("now"), F.lit(1).alias("before")
+    roles = steps.select(
+        "platform", F.col("export_date").alias("seen_date"), "export_date", "previous_date", F.lit(1).alias("now")
+    ).unionByName(
+        steps.select(
+            "platform", F.col("previous_date").alias("seen_date"), "export_date", "previous_date", F.lit(0).alias("now")
+        )
     )
-    per_id = now.unionByName(before).groupBy("platform", "export_date", "previous_date", "show_id").agg(
-        F.max("now").alias("now"), F.max("before").alias("before")
+    ids = seen.where(F.col("show_id").isNotNull()).withColumnRenamed("export_date", "seen_date")
+    tagged = ids.join(roles, ["platform", "seen_date"])
+    per_id = tagged.groupBy("platform", "export_date", "previous_date", "show_id").agg(
+        F.max("now").alias("now"), F.min("now").alias("not_before")
     )
     return per_id.groupBy("platform", "export_date", "previous_date").agg(
-        count_if((F.col("now") == 1) & (F.col("before") == 0)).alias("n_added"),
-        count_if((F.col("now") == 0) & (F.col("before") == 1)).alias("n_removed"),
-        count_if((F.col("now") == 1) & (F.col("before") == 1)).alias("n_kept"),
+        count_if((F.col("now") == 1) & (F.col("not_before") == 1)).alias("n_added"),
+        count_if(F.col("now") == 0).alias("n_removed"),
+        count_if((F.col("now") == 1) & (F.col("not_before") == 0)).alias("n_kept"),
     )
