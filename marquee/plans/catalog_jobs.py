@@ -444,3 +444,65 @@ def share_forecast_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted shares for every platform, both types and target years 2022-2025."""
     t = Tables(spark, tables_dir)
     return forecast.share_forecast_grid(t.listings, t.platforms)
+
+
+COUNT_TV_SHOWS_SQL = "SELECT count(*) AS n FROM listings WHERE platform = 'netflix' AND type = 'TV Show'"
+
+
+def count_tv_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Netflix rows of type 'TV Show', NULL titles included."""
+    return counts.count_type(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, TV_SHOW)
+
+
+COUNT_MOVIES_SQL = "SELECT count(*) AS n FROM listings WHERE platform = 'netflix' AND type = 'Movie'"
+
+
+def count_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Netflix rows of type 'Movie', NULL titles included."""
+    return counts.count_type(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, MOVIE)
+
+
+COMPARE_TV_SHOWS_SQL = """
+SELECT p.code AS platform, count(l.platform) AS n
+FROM platforms p LEFT JOIN listings l ON l.platform = p.code AND l.type = 'TV Show'
+WHERE p.code IN ('netflix', 'disney') GROUP BY p.code
+"""
+
+
+def compare_tv_shows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TV-show counts of netflix and disney side by side, no winner named."""
+    t = Tables(spark, tables_dir)
+    return counts.compare_counts(t.listings, t.platforms, TV_SHOW, [DEFAULT_PLATFORM, DEFAULT_OTHER_PLATFORM])
+
+
+COMPARE_MOVIES_SQL = COMPARE_TV_SHOWS_SQL.replace("'TV Show'", "'Movie'")
+
+
+def compare_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie counts of netflix and disney side by side, no winner named."""
+    t = Tables(spark, tables_dir)
+    return counts.compare_counts(t.listings, t.platforms, MOVIE, [DEFAULT_PLATFORM, DEFAULT_OTHER_PLATFORM])
+
+
+TOP_GENRES_SQL = """
+SELECT rank, genre, n FROM (
+  SELECT genre, n, CAST(row_number() OVER (ORDER BY n DESC, genre ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (SELECT listed_in AS genre, count(listed_in) AS n FROM listings WHERE platform = 'netflix' GROUP BY 1)
+) WHERE rank <= 3
+"""
+
+
+def top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Netflix's three most frequent genre strings."""
+    return genres.top_genres(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, 3)
+
+
+COMMON_TITLES_SQL = """
+SELECT a.title AS left_title, b.title AS right_title, a.date_added AS left_date, b.date_added AS right_date
+FROM listings a JOIN listings b ON a.title = b.title WHERE a.platform = 'netflix' AND b.platform = 'disney'
+"""
+
+
+def common_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title-matched row pairs of netflix and disney with the date each added the title."""
+    return compare.common_titles(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, DEFAULT_OTHER_PLATFORM)
