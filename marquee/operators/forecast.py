@@ -2,9 +2,10 @@
 
 Two methods:
 
-* ``fixed`` — a fixed line per platform, pct = (year + shift) / divisor, as the console program
-  hard-coded it. The coefficients are a small table whose defaults are kept exactly as written;
-  the hulu line adds 2016 where the others subtract, which looks like a sign slip but is kept.
+* ``fixed`` — a fixed line per platform, pct = (year + shift) / divisor, the lines the console
+  has always answered with. The coefficients are a small table whose defaults are kept exactly;
+  the hulu line adds 2016 where the others subtract, which looks like a sign slip but is kept so
+  answers stay the same.
 * ``fitted`` — from the data: p_y = 100 * (rows of the type released in y with a title) / (all
   rows of the type), for a few recent years, and the ordinary least-squares line of p_y on y is
   evaluated at a target year. Years without rows give p_y = 0. Nothing is rounded or clamped.
