@@ -56,38 +56,34 @@ def split_hot_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)`` with hot left keys split over several tasks.
 
-    ``how`` is ``"inner"`` or ``"left"``; a left row of a hot key meets every right row of its
-    key in its own split, so both kinds keep their meaning. Put the side expected to hold the hot
-    keys on the left. Output columns: the keys, then the other left columns, then the other right
-    columns.
+    One join on (keys, salt): a cold key has salt 0 on both sides; a hot key's left rows get a
+    salt below its split count and its right rows are copied once per salt. Left rows with a
+    NULL key match nothing; they are spread by their hash so that they never pile up on one task,
+    and a left join keeps them. ``how`` is ``"inner"`` or ``"left"``. Put the side expected to
+    hold the hot keys on the left. Output columns: the keys, the other left columns, the other
+    right columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
-    # A NULL key matches nothing: such left rows skip the join (kept with NULLs by a left join).
-    has_null = F.lit(False)
-    for k in keys:
-        has_null = has_null | F.col(k).isNull()
-    unmatched = left.where(has_null)
-    left = left.where(~has_null)
     hot = F.broadcast(hot_keys(left, keys, hot_rows, rows_per_split, max_splits, max_hot_keys))
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
 
-    position = F.monotonically_increasing_id()
-    left_hot = left.join(hot, keys, "inner").withColumn(
-        _SALT, F.pmod(F.xxhash64(position, *[F.col(c) for c in left.columns]), F.col(_SPLITS)).cast("int")
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    row_hash = F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in left.columns])
+    left_salt = (
+        F.when(F.col(_SPLITS).isNotNull(), F.pmod(row_hash, F.col(_SPLITS)))
+        .when(any_null, F.pmod(row_hash, F.lit(int(max_splits))))
+        .otherwise(F.lit(0))
+        .cast("int")
     )
-    right_hot = right.join(hot, keys, "inner").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
+    salted_left = left.join(hot, keys, "left").withColumn(_SALT, left_salt).drop(_SPLITS)
+    copies = F.when(F.col(_SPLITS).isNotNull(), F.sequence(F.lit(0), F.col(_SPLITS) - 1)).otherwise(F.array(F.lit(0)))
+    salted_right = (
+        right.where(~any_null).join(hot, keys, "left").withColumn(_SALT, F.explode(copies)).drop(_SPLITS)
     )
-    hot_pairs = left_hot.drop(_SPLITS).join(right_hot.drop(_SPLITS), keys + [_SALT], how)
-
-    cold_pairs = left.join(hot, keys, "left_anti").join(right.join(hot, keys, "left_anti"), keys, how)
-    columns = keys + left_cols + right_cols
-    result = hot_pairs.select(*columns).unionByName(cold_pairs.select(*columns))
-    if how == "left":
-        right_types = {f.name: f.dataType for f in right.schema.fields}
-        padded = unmatched.select(*keys, *left_cols, *[F.lit(None).cast(right_types[c]).alias(c) for c in right_cols])
-        result = result.unionByName(padded)
-    return result
+    joined = salted_left.join(salted_right, keys + [_SALT], how)
+    return joined.select(*keys, *left_cols, *right_cols)
