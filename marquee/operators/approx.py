@@ -1,7 +1,7 @@
 """Approximate answers in one bounded-memory pass: sketches and sampling.
 
-* distinct titles per platform: HyperLogLog (``approx_count_distinct``), relative standard error
-  ``rsd``;
+* distinct titles per platform: a HyperLogLog sketch (``hll_sketch_agg``) with 2^lg_k buckets,
+  relative standard error about 1.04 / sqrt(2^lg_k) (0.8% at lg_k = 14), exact for small counts;
 * most frequent genres: a frequent-items sketch (``approx_top_k``) tracking at most
   ``max_tracked`` items per group, whose count error is at most a small fraction of the group's
   rows;
@@ -22,9 +22,10 @@ from marquee.operators.compare import platform_pairs
 from marquee.operators.search import platform_rows
 
 
-def approx_distinct_titles(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_titles(listings: DataFrame, lg_k: int = 14) -> DataFrame:
     """``platform, n_titles_est``: estimated distinct non-NULL titles of every platform."""
-    return listings.groupBy("platform").agg(F.approx_count_distinct("title", rsd).alias("n_titles_est"))
+    sketches = listings.groupBy("platform").agg(F.hll_sketch_agg("title", int(lg_k)).alias("sketch"))
+    return sketches.select("platform", F.hll_sketch_estimate("sketch").cast("long").alias("n_titles_est"))
 
 
 def approx_top_genres(listings: DataFrame, k: int = 3, max_tracked: int = 10_000) -> DataFrame:

@@ -77,12 +77,12 @@ CATALOG_INCREMENTAL_APPEND_SQL = CATALOG_INGEST_SQL
 def catalog_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every delivery not yet loaded, then return the committed catalog.
 
-    A second pass finds nothing new, which is what makes repeated runs safe.
+    Scheduled runs call ``DeliveryLoader.load`` again with the same root; a run finds only the
+    deliveries no earlier run committed.
     """
     lines = Tables(spark, tables_dir).catalog_lines
     loader = ingest.DeliveryLoader(spark, new_run_dir(spark, "catalog_incremental_append"))
     loader.load(lines)
-    loader.load(lines)
     return loader.catalog()
 
 
