@@ -30,6 +30,22 @@ def is_cut_off(title: Column) -> Column:
     return title.startswith('"') & ~F.substring(title, 2, 1 << 30).contains('"')
 
 
+def repaired_title(title: Column, spill: list[Column]) -> Column:
+    """The full title of a row the naive comma split cut short, rebuilt from the fields its rest
+    spilled into (``director``, ``cast``, ``country`` joined back with their pipes), up to the
+    field that closes the quote; NULL when the title was not cut or no field closes it."""
+    pieces = [F.substring(title, 2, 1 << 30)]
+    rebuilt = F.lit(None).cast("string")
+    candidates = []
+    for field_text in spill:
+        pieces = pieces + [field_text]
+        candidates.append((field_text.endswith('"'), F.concat_ws(",", *pieces)))
+    for closes, text in reversed(candidates):
+        rebuilt = F.when(closes, text).otherwise(rebuilt)
+    unquoted = F.replace(F.regexp_replace(rebuilt, '"\\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(is_cut_off(title), unquoted)
+
+
 def head_before_comma(title: Column) -> Column:
     """The part of a title before its first comma, NULL when it has none."""
     return F.when(title.contains(","), F.split_part(title, F.lit(","), F.lit(1)))

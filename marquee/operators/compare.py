@@ -150,41 +150,78 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
     """Works two platforms share although their titles differ in case, spacing, Unicode form,
     punctuation or a quote cut off by the naive load.
 
-    One row per pair of distinct titles on different platforms (left with the smaller
-    platform_id): ``left_platform, right_platform, left_title, right_title, match, left_rows,
-    right_rows``. ``match`` is ``exact`` for equal titles, ``normalized`` for titles equal after
-    NFKC, case folding and dropping punctuation and extra spaces, and ``cut_off`` for a title cut
-    at its first comma (``"Wait`` for ``Wait, Please``). Matching works on distinct titles, so a
-    title repeated on many rows costs one row.
+    One row per pair of titles on different platforms (left with the smaller platform_id):
+    ``left_platform, right_platform, left_title, right_title, match, left_rows, right_rows``.
+    Titles are compared by a key of their letters and digits after NFKC and case folding. A title
+    the naive split cut at a comma (``"Wait``) is rebuilt from the fields its rest spilled into
+    (``Wait, Please``). ``match``, strongest first:
+
+    * ``exact`` — equal titles;
+    * ``normalized`` — equal keys;
+    * ``cut_off`` — a rebuilt title has the other title's key;
+    * ``cut_off_prefix`` — a cut title's visible text has the other title's key, or the key of
+      the other title's part before its first comma; a weaker signal, since several titles can
+      share a prefix.
+
+    Matching works on distinct titles, so a title repeated on many rows costs one row.
     """
-    from marquee.functions.text import fold_unicode, head_before_comma, is_cut_off, match_key
+    from marquee.functions.text import fold_unicode, head_before_comma, is_cut_off, match_key, repaired_title
 
-    titles = title_counts(listings)
-    folded = titles.select("platform", "title", "n", fold_unicode("title").alias("folded"))
-    keyed = folded.select(
+    spill = [F.array_join("director", "|"), F.array_join("cast", "|"), F.array_join("country", "|")]
+    rows = listings.where(F.col("title").isNotNull()).select(
+        "platform", "title", repaired_title(F.col("title"), spill).alias("repaired")
+    )
+    units = rows.groupBy("platform", "title", "repaired").agg(F.count("*").alias("n"))
+    cut = is_cut_off(F.col("title"))
+    keyed = units.select(
         "platform",
         "title",
         "n",
-        match_key(F.col("folded")).alias("full_key"),
-        match_key(head_before_comma(F.col("folded"))).alias("head_key"),
-        F.when(is_cut_off(F.col("title")), match_key(F.col("folded"))).alias("cut_key"),
+        cut.alias("cut"),
+        F.when(~cut | F.col("repaired").isNotNull(), match_key(fold_unicode(F.coalesce("repaired", "title")))).alias(
+            "full_key"
+        ),
+        F.when(~cut, match_key(fold_unicode(head_before_comma(F.col("title"))))).alias("head_key"),
+        F.when(cut, match_key(fold_unicode(F.substring("title", 2, 1 << 30)))).alias("cut_key"),
     )
     pairs = platform_pairs(platforms)
 
-    def side(df: DataFrame, name: str, key: str) -> DataFrame:
-        tagged = tag_platform_pairs(df.where(F.col(key).isNotNull() & (F.col(key) != "")), pairs, name)
+    def side(name: str, key: str, plain_only: bool = False) -> DataFrame:
+        usable = F.col(key).isNotNull() & (F.col(key) != "")
+        if plain_only:
+            usable = usable & ~F.col("cut")
+        tagged = tag_platform_pairs(keyed.where(usable), pairs, name)
         return tagged.select(
             "left_platform", "right_platform", F.col(key).alias("key"),
-            F.col("title").alias(f"{name}_title"), F.col("n").alias(f"{name}_rows"),
+            F.col("title").alias(f"{name}_title"), F.col("n").alias(f"{name}_rows"), F.col("cut").alias(f"{name}_cut"),
         )
 
     on = ["left_platform", "right_platform", "key"]
-    same = side(keyed, "left", "full_key").join(side(keyed, "right", "full_key"), on)
-    same = same.withColumn(
-        "match", F.when(F.col("left_title") == F.col("right_title"), "exact").otherwise("normalized")
+    same = side("left", "full_key").join(side("right", "full_key"), on)
+    strength = (
+        F.when(F.col("left_title") == F.col("right_title"), 1)
+        .when(F.col("left_cut") | F.col("right_cut"), 3)
+        .otherwise(2)
+    )
+    same = same.withColumn("strength", strength)
+    prefix = (
+        side("left", "cut_key").join(side("right", "full_key", plain_only=True), on)
+        .unionByName(side("left", "full_key", plain_only=True).join(side("right", "cut_key"), on))
+        .unionByName(side("left", "cut_key").join(side("right", "head_key"), on))
+        .unionByName(side("left", "head_key").join(side("right", "cut_key"), on))
+        .withColumn("strength", F.lit(4))
+    )
+    names = F.array(*[F.lit(m) for m in ("exact", "normalized", "cut_off", "cut_off_prefix")])
+    columns = ["left_platform", "right_platform", "left_title", "right_title"]
+    candidates = same.select(*columns, "strength", "left_rows", "right_rows").unionByName(
+        prefix.select(*columns, "strength", "left_rows", "right_rows")
+    )
+    best = candidates.groupBy(*columns).agg(
+        F.min(F.struct("strength", "left_rows", "right_rows")).alias("best")
+    )
+    return best.select(
+        *columns,
+        F.element_at(names, F.col("best.strength")).alias("match"),
+        F.col("best.left_rows").alias("left_rows"),
+        F.col("best.right_rows").alias("right_rows"),
     )
-    cut_left = side(keyed, "left", "cut_key").join(side(keyed, "right", "head_key"), on)
-    cut_right = side(keyed, "left", "head_key").join(side(keyed, "right", "cut_key"), on)
-    cut = cut_left.unionByName(cut_right).withColumn("match", F.lit("cut_off"))
-    columns = ["left_platform", "right_platform", "left_title", "right_title", "match", "left_rows", "right_rows"]
-    return same.select(*columns).unionByName(cut.select(*columns))

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import additions, compare, counts, forecast, genres, search
 from marquee.plans.ingest import parse_lines
@@ -128,3 +129,30 @@ def test_half_up_rounding_on_the_exact_fraction(spark):
 def test_season_additions_cover_every_season(catalog):
     got = {r.season: r.n for r in additions.season_additions(catalog).collect()}
     assert got == {"spring": 0, "summer": 0, "fall": 2, "winter": 0}
+
+
+def test_fuzzy_titles_on_made_up_catalogs(spark):
+    import unicodedata
+
+    platforms = spark.createDataFrame([(1, "a", "A"), (2, "b", "B")], "platform_id int, code string, label string")
+    nfd = unicodedata.normalize("NFD", "Crème Brûlée")
+    rows = [
+        ("a", "Crème Brûlée", None), ("b", nfd, None),
+        ("a", "RADIANT CASTLE", None), ("b", "Radiant Castle ", None),
+        ("a", '"Wait', [" Please\""]), ("b", "Wait, Please", None),
+        ("a", '"Lonely', [" Again\""]), ("b", "Lonely", None),
+        ("a", "Same", None), ("b", "Same", None), ("b", "Same", None),
+        ("a", "Only Here", None),
+    ]
+    df = spark.createDataFrame(rows, "platform string, title string, director array<string>").withColumn(
+        "cast", F.lit(None).cast("array<string>")
+    ).withColumn("country", F.lit(None).cast("array<string>"))
+    got = {(r.left_title, r.right_title): (r.match, r.left_rows, r.right_rows)
+           for r in compare.fuzzy_common_titles(df, platforms).collect()}
+    assert got == {
+        ("Crème Brûlée", nfd): ("normalized", 1, 1),
+        ("RADIANT CASTLE", "Radiant Castle "): ("normalized", 1, 1),
+        ('"Wait', "Wait, Please"): ("cut_off", 1, 1),
+        ('"Lonely', "Lonely"): ("cut_off_prefix", 1, 1),
+        ("Same", "Same"): ("exact", 1, 2),
+    }
