@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee.jobs import all_jobs
+from marquee.session import configure
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         print(f"unknown job: {args.job}", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName(f"marquee-{args.job}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"marquee-{args.job}")).getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
