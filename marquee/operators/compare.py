@@ -82,14 +82,18 @@ def shared_titles(listings: DataFrame) -> DataFrame:
 def common_titles_all_pairs(listings: DataFrame, platforms: DataFrame, **split) -> DataFrame:
     """Every title-matched row pair for every unordered pair of different platforms.
 
-    Rows of titles found on one platform only are dropped first, by a semi-join with the shared
+    Rows of titles found on one platform only are dropped first, by a join with the shared
     titles. Each remaining row is then tagged with the platform pairs it can take part in — as the
     left member or as the right member — and the two sides join on (title, pair), so no task ever
     forms the pairs of a title within one platform.
     """
     pairs = platform_pairs(platforms)
-    rows = listings.where(F.col("title").isNotNull()).join(shared_titles(listings), "title", "left_semi")
-    rows = rows.select("platform", "title", "show_id", "date_added")
+    rows = listings.where(F.col("title").isNotNull()).select("platform", "title", "show_id", "date_added")
+    # shared_titles has one row per title, so this inner join keeps exactly the rows of shared
+    # titles, with a hot title's rows split over several tasks.
+    rows = split_hot_join(rows, shared_titles(listings), ["title"], **split).select(
+        "platform", "title", "show_id", "date_added"
+    )
     left = rows.join(pairs, rows["platform"] == pairs["left_platform"]).select(
         "title", "left_platform", "right_platform",
         F.col("show_id").alias("left_show_id"), F.col("date_added").alias("left_date"),
