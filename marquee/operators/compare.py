@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.search import platform_rows
-from marquee.operators.skew import split_hot_join
+from marquee.operators.skew import SCAN_POSITION, split_hot_join, with_scan_position
 from marquee.schema import TV_SHOW
 
 
@@ -27,8 +27,10 @@ def common_title_rows(
     listings: DataFrame, left_platform: str, right_platform: str, columns=("date_added",), **split
 ) -> DataFrame:
     """Every (left row, right row) pair with equal non-NULL titles: ``title`` plus each side's
-    requested columns prefixed ``left_`` and ``right_``."""
-    left = _titled(listings, left_platform).select("title", *[F.col(c).alias(f"left_{c}") for c in columns])
+    requested columns prefixed ``left_`` and ``right_`` (and the left row's scan position)."""
+    left = with_scan_position(
+        _titled(listings, left_platform).select("title", *[F.col(c).alias(f"left_{c}") for c in columns])
+    )
     right = _titled(listings, right_platform).select("title", *[F.col(c).alias(f"right_{c}") for c in columns])
     return split_hot_join(left, right, ["title"], **split)
 
@@ -88,15 +90,15 @@ def common_titles_all_pairs(listings: DataFrame, platforms: DataFrame, **split)
     forms the pairs of a title within one platform.
     """
     pairs = platform_pairs(platforms)
-    rows = listings.where(F.col("title").isNotNull()).select("platform", "title", "show_id", "date_added")
+    rows = with_scan_position(
+        listings.where(F.col("title").isNotNull()).select("platform", "title", "show_id", "date_added")
+    )
     # shared_titles has one row per title, so this inner join keeps exactly the rows of shared
     # titles, with a hot title's rows split over several tasks.
-    rows = split_hot_join(rows, shared_titles(listings), ["title"], **split).select(
-        "platform", "title", "show_id", "date_added"
-    )
+    rows = split_hot_join(rows, shared_titles(listings), ["title"], **split)
     left = rows.join(pairs, rows["platform"] == pairs["left_platform"]).select(
         "title", "left_platform", "right_platform",
-        F.col("show_id").alias("left_show_id"), F.col("date_added").alias("left_date"),
+        F.col("show_id").alias("left_show_id"), F.col("date_added").alias("left_date"), SCAN_POSITION,
     )
     right = rows.join(pairs, rows["platform"] == pairs["right_platform"]).select(
         "title", "left_platform", "right_platform",

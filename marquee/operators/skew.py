@@ -9,8 +9,10 @@ broadcast to every task has a fixed size bound — and each hot key's left rows
 copied into each split. Every other key, including hot keys past ``max_hot_keys``, takes an
 ordinary shuffle join, so the result is exact either way.
 
-The salt is a hash of the row and of its position in the scan, which is the same on every retry
-of a task, so a lost executor recomputes the same splits.
+The salt is a hash of the row's own values, so a task retried after a lost executor computes the
+same splits. Where identical copies of a row can be many (stored catalogs hold repeated rows),
+the caller first adds ``with_scan_position`` right after the scan: the position of a row in its
+file split is fixed, so copies spread over splits and retries still agree.
 """
 
 from __future__ import annotations
@@ -27,6 +29,13 @@ MAX_HOT_KEYS = 1000
 
 _SPLITS = "__splits"
 _SALT = "__salt"
+SCAN_POSITION = "__scan_position"
+
+
+def with_scan_position(df: DataFrame) -> DataFrame:
+    """Add ``__scan_position``, a row's position in its scan split. Apply it directly on a scan
+    (after filters and projections only), where the position is the same on every retry."""
+    return df.withColumn(SCAN_POSITION, F.monotonically_increasing_id())
 
 
 def hot_keys(
@@ -73,7 +82,7 @@ def split_hot_join(
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
-    row_hash = F.xxhash64(F.monotonically_increasing_id(), *[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     left_salt = (
         F.when(F.col(_SPLITS).isNotNull(), F.pmod(row_hash, F.col(_SPLITS)))
         .when(any_null, F.pmod(row_hash, F.lit(int(max_splits))))
