@@ -106,3 +106,10 @@ def preview(listings: DataFrame, platform: str, n: int = 20, order_by: str = "sh
         .limit(int(n))
         .select(*LISTING_COLUMNS)
     )
+
+
+def director_counts(listings: DataFrame) -> DataFrame:
+    """``platform, director, n``: rows crediting each director element on each platform; a name
+    listed twice in one row counts that row once. Names are exact, leading spaces kept."""
+    names = listings.select("platform", F.explode(F.array_distinct("director")).alias("director"))
+    return names.where(F.col("director").isNotNull()).groupBy("platform", "director").agg(F.count("*").alias("n"))

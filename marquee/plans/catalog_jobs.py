@@ -506,3 +506,14 @@ FROM listings a JOIN listings b ON a.title = b.title WHERE a.platform = 'netflix
 def common_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title-matched row pairs of netflix and disney with the date each added the title."""
     return compare.common_titles(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, DEFAULT_OTHER_PLATFORM)
+
+
+DIRECTOR_COUNTS_SQL = """
+SELECT platform, d AS director, count(*) AS n
+FROM (SELECT platform, unnest(list_distinct(director)) AS d FROM listings) WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def director_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows crediting each director on each platform."""
+    return search.director_counts(Tables(spark, tables_dir).listings)
