@@ -17,9 +17,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marquee.functions.parsing import export_date, naive_fields, quoted_fields, typed_catalog_columns
-from marquee.schema import CATALOG_COLUMNS, INGESTED_COLUMNS
+from marquee.schema import CATALOG_COLUMNS, INGESTED_COLUMNS, INGESTED_SCHEMA
 from marquee.sources.storage import path_exists, replace_partitions
 
 SNAPSHOT_COLUMNS = ["platform", "source_file", "line_no"] + CATALOG_COLUMNS
@@ -46,8 +47,8 @@ def ingest_lines(lines: DataFrame, catalog_path: str, quoted: bool = False) -> D
 
 
 def read_catalog(spark: SparkSession, catalog_path: str, columns) -> DataFrame:
-    """A stored catalog table with its columns in catalog order."""
-    return spark.read.parquet(catalog_path).select(*columns)
+    """A stored catalog table with its columns in catalog order, read with the catalog schema."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(catalog_path).select(*columns)
 
 
 def latest_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ class DeliveryLoader:
         load_id = uuid.uuid4().hex
         load_path = f"{self.data_path}/load={load_id}"
         parse_lines(self.pending(lines, up_to)).write.mode("append").partitionBy("platform").parquet(load_path)
-        written = self.spark.read.schema(_catalog_schema(self.spark)).parquet(load_path)
+        written = self.spark.read.schema(INGESTED_SCHEMA).parquet(load_path)
         deliveries = written.select("source_file", "received_at").distinct()
         if deliveries.limit(1).count() == 0:
             return None
@@ -122,19 +123,13 @@ class DeliveryLoader:
     def catalog(self) -> DataFrame:
         """The committed catalog rows."""
         ledger = self._ledger()
-        schema = _catalog_schema(self.spark)
         if ledger is None:
-            return self.spark.createDataFrame([], schema).select(*INGESTED_COLUMNS)
+            return self.spark.createDataFrame([], INGESTED_SCHEMA).select(*INGESTED_COLUMNS)
         committed = ledger.select("load").distinct()
+        with_load = StructType(list(INGESTED_SCHEMA.fields) + [StructField("load", StringType())])
         data = (
-            self.spark.read.schema(schema.add("load", "string"))
+            self.spark.read.schema(with_load)
             .option("basePath", self.data_path)
             .parquet(f"{self.data_path}/load=*")
         )
         return data.join(committed, "load", "left_semi").select(*INGESTED_COLUMNS)
-
-
-def _catalog_schema(spark: SparkSession):
-    from marquee.schema import CATALOG_LINES_SCHEMA
-
-    return parse_lines(spark.createDataFrame([], CATALOG_LINES_SCHEMA)).schema

@@ -110,7 +110,7 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = quality.ingest_quality_report(Tables(spark, tables_dir).catalog_lines)
     path = f"{new_run_dir(spark, 'ingest_quality_report')}/report"
     report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*report.columns)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 SNAPSHOT_CHANGES_SQL = """

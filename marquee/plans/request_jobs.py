@@ -34,7 +34,7 @@ def lookup_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     answers = requests.lookup_answers(t.search_requests, t.platforms, t.listings).drop("platform_id")
     path = f"{new_run_dir(spark, 'lookup_request_answers')}/answers"
     answers.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*answers.columns)
+    return spark.read.schema(answers.schema).parquet(path).select(*answers.columns)
 
 
 LOOKUP_MISS_REPORT_SQL = _LOOKUP_ANSWERS_CTE + """

@@ -43,8 +43,9 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to lookups as they are logged, against the stored catalog."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "stream_lookup_answers")
-    match_index(t.listings).write.mode("overwrite").parquet(f"{run}/index")
-    index = spark.read.parquet(f"{run}/index")
+    built = match_index(t.listings)
+    built.write.mode("overwrite").parquet(f"{run}/index")
+    index = spark.read.schema(built.schema).parquet(f"{run}/index")
     return jobs.stream_lookup_answers(
         spark, tables_dir, t.platforms, index, f"{run}/sink", f"{run}/checkpoint", name_glob="search_requests.parquet"
     )

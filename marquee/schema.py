@@ -78,6 +78,15 @@ SHARE_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
-# Columns of a typed catalog row produced from an export line.
+# A typed catalog row produced from an export line: where it came from, then the twelve fields.
+INGESTED_SCHEMA = T.StructType(
+    [
+        T.StructField("platform", _S),
+        T.StructField("source_file", _S),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+    + list(CATALOG_SCHEMA.fields)
+)
 DELIVERY_COLUMNS = ["platform", "source_file", "line_no", "received_at"]
-INGESTED_COLUMNS = DELIVERY_COLUMNS + CATALOG_COLUMNS
+INGESTED_COLUMNS = [f.name for f in INGESTED_SCHEMA.fields]

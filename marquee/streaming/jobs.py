@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from marquee.functions.parsing import field, naive_fields
 from marquee.functions.time import utc_date
 from marquee.operators import requests
-from marquee.plans.ingest import _catalog_schema, parse_lines
-from marquee.schema import CATALOG_LINES_SCHEMA, INGESTED_COLUMNS, SEARCH_REQUESTS_SCHEMA
+from marquee.plans.ingest import parse_lines
+from marquee.schema import CATALOG_LINES_SCHEMA, INGESTED_COLUMNS, INGESTED_SCHEMA, SEARCH_REQUESTS_SCHEMA
 from marquee.streaming.sources import batch_writer, read_batches, read_latest_batch, run_until_caught_up, stream_folder
 
 
@@ -30,7 +30,7 @@ def stream_ingest(
         "path", sink
     )
     run_until_caught_up(writer, checkpoint)
-    return spark.read.schema(_catalog_schema(spark)).parquet(sink).select(*INGESTED_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(sink).select(*INGESTED_COLUMNS)
 
 
 _TYPE_COUNTS = T.StructType(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.sources.storage import path_exists
 
@@ -51,9 +51,10 @@ def batch_writer(table_path: str):
 
 def read_batches(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """All micro-batch folders of a table, as one DataFrame with ``batch``."""
+    with_batch = StructType(list(schema.fields) + [StructField("batch", LongType())])
     if not path_exists(spark, table_path):
-        return spark.createDataFrame([], schema.add("batch", "long"))
-    return spark.read.schema(StructType(schema.fields).add("batch", "long")).parquet(table_path)
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(table_path)
 
 
 def read_latest_batch(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
