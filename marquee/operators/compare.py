@@ -172,38 +172,51 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
     Matching works on distinct titles, so a title repeated on many rows costs one row.
     """
     from marquee.functions.text import fold_unicode, head_before_comma, is_cut_off, match_key, repaired_title
+    from marquee.sources.storage import new_run_dir
 
     spill = [F.array_join("director", "|"), F.array_join("cast", "|"), F.array_join("country", "|")]
     rows = listings.where(F.col("title").isNotNull()).select(
         "platform", "title", repaired_title(F.col("title"), spill).alias("repaired")
     )
     units = rows.groupBy("platform", "title", "repaired").agg(F.count("*").alias("n"))
-    cut = is_cut_off(F.col("title"))
-    keyed = units.select(
+    # Fold each distinct title once (and each rebuilt title once); keys come from the folded text.
+    folded = units.select(
+        "platform", "title", "n", "repaired",
+        is_cut_off(F.col("title")).alias("cut"),
+        fold_unicode("title").alias("ft"),
+        fold_unicode("repaired").alias("fr"),
+    )
+    keyed = folded.select(
         "platform",
         "title",
         "n",
-        cut.alias("cut"),
-        F.when(~cut | F.col("repaired").isNotNull(), match_key(fold_unicode(F.coalesce("repaired", "title")))).alias(
+        "cut",
+        F.when(~F.col("cut"), match_key(F.col("ft"))).when(F.col("fr").isNotNull(), match_key(F.col("fr"))).alias(
             "full_key"
         ),
-        F.when(~cut, match_key(fold_unicode(head_before_comma(F.col("title"))))).alias("head_key"),
-        F.when(cut, match_key(fold_unicode(F.substring("title", 2, 1 << 30)))).alias("cut_key"),
-    )
+        F.when(~F.col("cut"), match_key(head_before_comma(F.col("ft")))).alias("head_key"),
+        F.when(F.col("cut"), match_key(F.substring("ft", 2, 1 << 30))).alias("cut_key"),
+    )
+    # Eight join branches read the keys: write them once to a table in the shared folder, so the
+    # folding runs once and the branches read a short lineage.
+    keys_path = f"{new_run_dir(listings.sparkSession, 'fuzzy_common_titles')}/keys"
+    keyed.write.parquet(keys_path)
+    keyed = listings.sparkSession.read.schema(keyed.schema).parquet(keys_path)
     pairs = platform_pairs(platforms)
 
-    def side(name: str, key: str, plain_only: bool = False) -> DataFrame:
-        usable = F.col(key).isNotNull() & (F.col(key) != "")
-        if plain_only:
-            usable = usable & ~F.col("cut")
-        tagged = tag_platform_pairs(keyed.where(usable), pairs, name)
+    def side(name: str, df: DataFrame, key: str) -> DataFrame:
+        tagged = tag_platform_pairs(df.where(F.col(key).isNotNull() & (F.col(key) != "")), pairs, name)
         return tagged.select(
             "left_platform", "right_platform", F.col(key).alias("key"),
             F.col("title").alias(f"{name}_title"), F.col("n").alias(f"{name}_rows"), F.col("cut").alias(f"{name}_cut"),
         )
 
+    def plain_keys(name: str) -> DataFrame:
+        plain = keyed.where(~F.col("cut"))
+        return side(name, plain, "full_key").unionByName(side(name, plain, "head_key"))
+
     on = ["left_platform", "right_platform", "key"]
-    same = side("left", "full_key").join(side("right", "full_key"), on)
+    same = side("left", keyed, "full_key").join(side("right", keyed, "full_key"), on)
     strength = (
         F.when(F.col("left_title") == F.col("right_title"), 1)
         .when(F.col("left_cut") | F.col("right_cut"), 3)
@@ -211,10 +224,8 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
     )
     same = same.withColumn("strength", strength)
     prefix = (
-        side("left", "cut_key").join(side("right", "full_key", plain_only=True), on)
-        .unionByName(side("left", "full_key", plain_only=True).join(side("right", "cut_key"), on))
-        .unionByName(side("left", "cut_key").join(side("right", "head_key"), on))
-        .unionByName(side("left", "head_key").join(side("right", "cut_key"), on))
+        side("left", keyed, "cut_key").join(plain_keys("right"), on)
+        .unionByName(plain_keys("left").join(side("right", keyed, "cut_key"), on))
         .withColumn("strength", F.lit(4))
     )
     names = F.array(*[F.lit(m) for m in ("exact", "normalized", "cut_off", "cut_off_prefix")])
