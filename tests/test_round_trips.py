@@ -77,3 +77,11 @@ def test_snapshot_refresh_is_idempotent_and_replaces_a_platform_whole(spark):
     got = ingest.refresh_snapshot(newer, path)
     by_platform = {r.platform: r["count"] for r in got.groupBy("platform").count().collect()}
     assert by_platform == {"hulu": 1, "disney": 2}
+
+
+def test_a_load_replaces_only_the_platforms_it_carries(spark):
+    path = f"{scratch()}/catalog"
+    ingest.refresh_snapshot(_lines(spark, "hulu", "2021-01-04", 3).unionByName(_lines(spark, "disney", "2021-01-04", 2)), path)
+    got = ingest.refresh_snapshot(_lines(spark, "hulu", "2021-04-05", 1), path)
+    by_platform = {r.platform: r["count"] for r in got.groupBy("platform").count().collect()}
+    assert by_platform == {"hulu": 1, "disney": 2}
