@@ -57,3 +57,26 @@ def trending_genres_by_month(listings: DataFrame, k: int = 3) -> DataFrame:
         "platform", F.trunc("date_added", "month").alias("month"), F.col("listed_in").alias("genre")
     ).agg(F.count("*").alias("n"))
     return rank_within(counts, ["platform", "month"], k).select("platform", "month", "rank", "genre", "n")
+
+
+def genre_share_by_year(listings: DataFrame) -> DataFrame:
+    """``platform, release_year, genre, n, pct``: each whole genre string's share of a platform's
+    rows released in a year, rounded half up to 2 decimals on the exact fraction.
+
+    Year totals are their own aggregation joined back on (platform, release_year), so no task
+    holds all genres of a year. Rows with a NULL year or genre are left out; the total counts
+    every row of the year.
+    """
+    from marquee.functions.shares import pct_half_up
+
+    dated = listings.where(F.col("release_year").isNotNull())
+    totals = dated.groupBy("platform", "release_year").agg(F.count("*").alias("den"))
+    per_genre = (
+        dated.where(F.col("listed_in").isNotNull())
+        .groupBy("platform", "release_year", F.col("listed_in").alias("genre"))
+        .agg(F.count("*").alias("n"))
+    )
+    joined = per_genre.join(totals, ["platform", "release_year"])
+    return joined.select(
+        "platform", "release_year", "genre", "n", pct_half_up(F.col("n"), F.col("den")).alias("pct")
+    )

@@ -517,3 +517,17 @@ FROM (SELECT platform, unnest(list_distinct(director)) AS d FROM listings) WHERE
 def director_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows crediting each director on each platform."""
     return search.director_counts(Tables(spark, tables_dir).listings)
+
+
+GENRE_SHARE_BY_YEAR_SQL = """
+WITH t AS (SELECT platform, release_year, count(*) AS den FROM listings WHERE release_year IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT platform, release_year, listed_in AS genre, count(*) AS n FROM listings
+      WHERE release_year IS NOT NULL AND listed_in IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.platform, g.release_year, g.genre, g.n, ((20000 * g.n + t.den) // (2 * t.den)) / 100.0 AS pct
+FROM g JOIN t USING (platform, release_year)
+"""
+
+
+def genre_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre string's share of every platform's releases per year."""
+    return genres.genre_share_by_year(Tables(spark, tables_dir).listings)
