@@ -51,6 +51,12 @@ def read_catalog(spark: SparkSession, catalog_path: str, columns) -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(catalog_path).select(*columns)
 
 
+def read_platform_catalog(spark: SparkSession, catalog_path: str, platform: str) -> DataFrame:
+    """One platform's catalog table: only that platform's partition is read."""
+    table = spark.read.schema(INGESTED_SCHEMA).parquet(catalog_path)
+    return table.where(F.col("platform") == F.lit(platform)).select(*INGESTED_COLUMNS)
+
+
 def latest_snapshot_lines(lines: DataFrame) -> DataFrame:
     """The lines of each platform's most recent export, each (source_file, line_no) once."""
     dated = lines.withColumn("export_date", export_date(F.col("source_file")))

@@ -85,3 +85,12 @@ def test_a_load_replaces_only_the_platforms_it_carries(spark):
     got = ingest.refresh_snapshot(_lines(spark, "hulu", "2021-04-05", 1), path)
     by_platform = {r.platform: r["count"] for r in got.groupBy("platform").count().collect()}
     assert by_platform == {"hulu": 1, "disney": 2}
+
+
+def test_one_platform_table_reads_only_its_partition(spark, small_dir):
+    lines = Tables(spark, small_dir).catalog_lines
+    path = f"{scratch()}/catalog"
+    ingest.ingest_lines(lines, path)
+    hulu = ingest.read_platform_catalog(spark, path, "hulu")
+    assert hulu.count() == lines.where("platform = 'hulu'").count()
+    assert "PartitionFilters: [isnotnull(platform" in hulu._jdf.queryExecution().executedPlan().toString()
