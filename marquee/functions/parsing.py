@@ -51,26 +51,36 @@ def naive_fields(line: Column) -> Column:
     return F.split(strip_carriage_return(line), ",", -1)
 
 
-def quoted_fields(line: Column) -> Column:
-    """Cut a line into fields honouring double-quoted fields; quotes are removed and unescaped.
+def quoted_raw_fields(line: Column) -> Column:
+    """Cut a line into fields honouring double-quoted fields, quotes still on: one regex scan."""
+    return F.regexp_extract_all(strip_carriage_return(line), F.lit(QUOTED_FIELD_PATTERN), F.lit(0))
+
+
+def unquote(raw_field: Column, index: Column, n_fields: Column) -> Column:
+    """A raw field without its wrapping quotes, a doubled quote read as one.
 
-    One regex scan cuts the line; only fields that start with a quote are then unwrapped. A
-    quote that never closes can only be the last field, so only that one is checked again.
+    A quote that never closes can only be the last field, so only that one is checked again.
     """
-    raw = F.regexp_extract_all(strip_carriage_return(line), F.lit(QUOTED_FIELD_PATTERN), F.lit(0))
-    last = F.size(raw) - 1
+    closed = (index < n_fields - 1) | raw_field.rlike(_CLOSED_FIELD)
+    body = F.when(closed, F.substr(raw_field, F.lit(2), F.length(raw_field) - 2)).otherwise(
+        F.substr(raw_field, F.lit(2))
+    )
+    return F.when(raw_field.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(raw_field)
 
-    def unquote(f: Column, i: Column) -> Column:
-        closed = (i < last) | f.rlike(_CLOSED_FIELD)
-        body = F.when(closed, F.substr(f, F.lit(2), F.length(f) - 2)).otherwise(F.substr(f, F.lit(2)))
-        return F.when(f.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+def quoted_fields(line: Column) -> Column:
+    """Cut a line into fields honouring double-quoted fields; quotes are removed and unescaped."""
+    raw = quoted_raw_fields(line)
+    n = F.size(raw)
+    return F.transform(raw, lambda f, i: unquote(f, i, n))
 
 
-def field(fields: Column, index: int) -> Column:
-    """The field at a 0-based position: NULL when missing or exactly ``\\N``."""
+def field(fields: Column, index: int, quoted: bool = False) -> Column:
+    """The field at a 0-based position: NULL when missing or exactly ``\\N``. With ``quoted``,
+    ``fields`` holds raw quoted fields and this one is unquoted first."""
     value = F.get(fields, index)
+    if quoted:
+        value = unquote(value, F.lit(index), F.size(fields))
     return F.when(value != NULL_MARKER, value)
 
 
@@ -92,9 +102,11 @@ def to_int_strict(value: Column) -> Column:
     return F.when(value.rlike(_INT_SHAPE), value.try_cast("int"))
 
 
-def typed_catalog_columns(fields: Column) -> list[Column]:
-    """The twelve typed catalog columns from a line's field array, in catalog order."""
-    raw = {name: field(fields, i) for i, name in enumerate(CATALOG_COLUMNS)}
+def typed_catalog_columns(fields: Column, quoted: bool = False) -> list[Column]:
+    """The twelve typed catalog columns from a line's field array, in catalog order. With
+    ``quoted``, the array holds raw quoted fields (``quoted_raw_fields``) and only the twelve
+    used fields are unquoted, with plain expressions."""
+    raw = {name: field(fields, i, quoted) for i, name in enumerate(CATALOG_COLUMNS)}
     typed = {
         "director": to_string_array(raw["director"]),
         "cast": to_string_array(raw["cast"]),

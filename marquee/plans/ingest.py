@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marquee.functions.parsing import export_date, naive_fields, quoted_fields, typed_catalog_columns
+from marquee.functions.parsing import export_date, naive_fields, quoted_raw_fields, typed_catalog_columns
 from marquee.schema import CATALOG_COLUMNS, INGESTED_COLUMNS, INGESTED_SCHEMA
 from marquee.sources.storage import path_exists, replace_partitions
 
@@ -28,11 +28,11 @@ SNAPSHOT_COLUMNS = ["platform", "source_file", "line_no"] + CATALOG_COLUMNS
 
 def parse_lines(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Typed catalog rows from export lines, keeping platform, file, line number and arrival."""
-    fields = quoted_fields(F.col("line")) if quoted else naive_fields(F.col("line"))
+    fields = quoted_raw_fields(F.col("line")) if quoted else naive_fields(F.col("line"))
     # The field array is its own projection, so the split runs once per line, not once per field.
     split = lines.select("platform", "source_file", "line_no", "received_at", fields.alias("fields"))
     return split.select(
-        "platform", "source_file", "line_no", "received_at", *typed_catalog_columns(F.col("fields"))
+        "platform", "source_file", "line_no", "received_at", *typed_catalog_columns(F.col("fields"), quoted)
     )
 
 

@@ -143,3 +143,20 @@ def test_quoted_scanner_handles_the_tricky_cases():
     assert scan_quoted('"ab"",c') == ['ab",c']
     assert scan_quoted('x,"tail""') == ["x", 'tail"']
     assert scan_quoted('"ab"c",d') == ['ab"c', "d"]
+
+
+def test_quoted_ingest_types_the_unquoted_fields(spark, sf_dir):
+    from marquee.sources.readers import Tables
+
+    lines = Tables(spark, sf_dir).catalog_lines
+    parsed = parse_lines(lines, True).select("source_file", "line_no", "received_at", "show_id", "type", "title", "rating", "listed_in")
+    fields = lines.select(
+        "source_file", "line_no", "received_at", quoted_fields(F.col("line")).alias("f")
+    ).select(
+        "source_file", "line_no", "received_at",
+        *[F.when(F.get("f", i) != "\\N", F.get("f", i)).alias(n) for i, n in ((0, "show_id"), (1, "type"), (2, "title"), (8, "rating"), (10, "listed_in"))],
+    )
+    key = ["source_file", "line_no", "received_at"]
+    a = sorted(map(tuple, parsed.distinct().collect()), key=str)
+    b = sorted(map(tuple, fields.distinct().collect()), key=str)
+    assert a == b
