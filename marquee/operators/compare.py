@@ -18,6 +18,8 @@ from marquee.operators.search import platform_rows
 from marquee.operators.skew import SCAN_POSITION, split_hot_join, with_scan_position
 from marquee.schema import TV_SHOW
 
+RIGHT_SCAN_POSITION = "__right_scan_position"
+
 
 def _titled(listings: DataFrame, platform: str) -> DataFrame:
     return platform_rows(listings, platform).where(F.col("title").isNotNull())
@@ -27,11 +29,13 @@ def common_title_rows(
     listings: DataFrame, left_platform: str, right_platform: str, columns=("date_added",), **split
 ) -> DataFrame:
     """Every (left row, right row) pair with equal non-NULL titles: ``title`` plus each side's
-    requested columns prefixed ``left_`` and ``right_`` (and the left row's scan position)."""
+    requested columns prefixed ``left_`` and ``right_`` (and each row's scan position)."""
     left = with_scan_position(
         _titled(listings, left_platform).select("title", *[F.col(c).alias(f"left_{c}") for c in columns])
     )
-    right = _titled(listings, right_platform).select("title", *[F.col(c).alias(f"right_{c}") for c in columns])
+    right = with_scan_position(
+        _titled(listings, right_platform).select("title", *[F.col(c).alias(f"right_{c}") for c in columns])
+    ).withColumnRenamed(SCAN_POSITION, RIGHT_SCAN_POSITION)
     return split_hot_join(left, right, ["title"], **split)
 
 
@@ -103,6 +107,7 @@ def common_titles_all_pairs(listings: DataFrame, platforms: DataFrame, **split)
     right = rows.join(pairs, rows["platform"] == pairs["right_platform"]).select(
         "title", "left_platform", "right_platform",
         F.col("show_id").alias("right_show_id"), F.col("date_added").alias("right_date"),
+        F.col(SCAN_POSITION).alias(RIGHT_SCAN_POSITION),
     )
     joined = split_hot_join(left, right, ["title", "left_platform", "right_platform"], **split)
     return joined.select(

@@ -1,12 +1,12 @@
-"""An inner equi-join that splits hot keys across tasks.
+"""An equi-join (inner or left) that splits hot keys across tasks.
 
 A single title can hold a large share of a catalog's rows. A plain shuffle join sends every row
 of that key to one task, which then builds the whole key group. Here keys are counted first (a
 partial aggregation, so the shuffle carries one row per key and task), the hottest keys with at
-least ``hot_rows`` rows on the left are taken — at most ``max_hot_keys`` of them, so the table
-broadcast to every task has a fixed size bound — and each hot key's left rows are spread over
-``ceil(rows / rows_per_split)`` splits by a deterministic hash. The right rows of a hot key are
-copied into each split. Every other key, including hot keys past ``max_hot_keys``, takes an
+least ``hot_rows`` rows on a side are taken — at most ``max_hot_keys`` of them, so the table
+broadcast to every task has a fixed size bound — and each hot key's rows on its larger side are
+spread over ``ceil(rows / rows_per_split)`` splits by a deterministic hash. The other side's
+rows of that key are copied into each split. Every other key, including hot keys past ``max_hot_keys``, takes an
 ordinary shuffle join, so the result is exact either way.
 
 The salt is a hash of the row's own values, so a task retried after a lost executor computes the
@@ -29,6 +29,7 @@ MAX_HOT_KEYS = 1000
 
 _SPLITS = "__splits"
 _SALT = "__salt"
+_SALT_LEFT = "__salt_left"
 SCAN_POSITION = "__scan_position"
 
 
@@ -45,12 +46,29 @@ def hot_keys(
     rows_per_split: int = ROWS_PER_SPLIT,
     max_splits: int = MAX_SPLITS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    other: DataFrame | None = None,
 ) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows and the number of splits each gets; at most
-    ``max_hot_keys`` rows, the hottest first."""
-    counts = df.groupBy(*keys).agg(F.count("*").alias("__rows")).where(F.col("__rows") >= int(hot_rows))
-    splits = F.least(F.lit(int(max_splits)), F.ceil(F.col("__rows") / F.lit(int(rows_per_split)))).cast("int")
-    return counts.orderBy(F.col("__rows").desc()).limit(int(max_hot_keys)).select(*keys, splits.alias(_SPLITS))
+    """Keys with at least ``hot_rows`` rows on ``df`` (or on ``other``), with the number of
+    splits each gets and ``__salt_left``: whether ``df``'s side is the larger one and gets
+    salted. At most ``max_hot_keys`` rows, the hottest first."""
+    def heavy(side: DataFrame, name: str) -> DataFrame:
+        counts = side.groupBy(*keys).agg(F.count("*").alias(name))
+        return counts.where(F.col(name) >= int(hot_rows))
+
+    table = heavy(df, "__left_rows")
+    if other is not None:
+        table = table.join(heavy(other, "__right_rows"), list(keys), "full_outer")
+    else:
+        table = table.withColumn("__right_rows", F.lit(0).cast("long"))
+    left_n = F.coalesce(F.col("__left_rows"), F.lit(0))
+    right_n = F.coalesce(F.col("__right_rows"), F.lit(0))
+    biggest = F.greatest(left_n, right_n)
+    splits = F.least(F.lit(int(max_splits)), F.ceil(biggest / F.lit(int(rows_per_split)))).cast("int")
+    return (
+        table.orderBy(biggest.desc())
+        .limit(int(max_hot_keys))
+        .select(*keys, splits.alias(_SPLITS), (left_n >= right_n).alias(_SALT_LEFT))
+    )
 
 
 def split_hot_join(
@@ -63,36 +81,46 @@ def split_hot_join(
     max_hot_keys: int = MAX_HOT_KEYS,
     how: str = "inner",
 ) -> DataFrame:
-    """``left.join(right, keys, how)`` with hot left keys split over several tasks.
-
-    One join on (keys, salt): a cold key has salt 0 on both sides; a hot key's left rows get a
-    salt below its split count and its right rows are copied once per salt. Left rows with a
-    NULL key match nothing; they are spread by their hash so that they never pile up on one task,
-    and a left join keeps them. ``how`` is ``"inner"`` or ``"left"``. Put the side expected to
-    hold the hot keys on the left. Output columns: the keys, the other left columns, the other
-    right columns.
+    """``left.join(right, keys, how)`` with hot keys split over several tasks.
+
+    One join on (keys, salt): a cold key has salt 0 on both sides; for a hot key the larger side
+    gets a salt below the key's split count and the other side's rows are copied once per salt.
+    A left join only salts the left side (copying left rows would repeat their NULL matches), so
+    there only left-hot keys are split. Left rows with a NULL key match nothing; they are spread by
+    their hash so that they never pile up on one task, and a left join keeps them. Output
+    columns: the keys, the other left columns, the other right columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
-    hot = F.broadcast(hot_keys(left, keys, hot_rows, rows_per_split, max_splits, max_hot_keys))
+    other = right if how == "inner" else None
+    hot = F.broadcast(hot_keys(left, keys, hot_rows, rows_per_split, max_splits, max_hot_keys, other))
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
 
-    any_null = F.lit(False)
+    def salts(df: DataFrame, salted_here, spread_nulls: bool):
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        any_null = F.lit(False)
+        for k in keys:
+            any_null = any_null | F.col(k).isNull()
+        one = F.when(F.col(_SPLITS).isNotNull() & salted_here, F.pmod(row_hash, F.col(_SPLITS)))
+        if spread_nulls:
+            one = one.when(any_null, F.pmod(row_hash, F.lit(int(max_splits))))
+        one = one.otherwise(F.lit(0)).cast("int")
+        copies = F.sequence(F.lit(0), F.col(_SPLITS) - 1)
+        return F.explode(F.when(F.col(_SPLITS).isNotNull() & ~salted_here, copies).otherwise(F.array(one)))
+
+    not_null = F.lit(True)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    left_salt = (
-        F.when(F.col(_SPLITS).isNotNull(), F.pmod(row_hash, F.col(_SPLITS)))
-        .when(any_null, F.pmod(row_hash, F.lit(int(max_splits))))
-        .otherwise(F.lit(0))
-        .cast("int")
+        not_null = not_null & F.col(k).isNotNull()
+    salted_left = (
+        left.join(hot, keys, "left").withColumn(_SALT, salts(left, F.col(_SALT_LEFT), True)).drop(_SPLITS, _SALT_LEFT)
     )
-    salted_left = left.join(hot, keys, "left").withColumn(_SALT, left_salt).drop(_SPLITS)
-    copies = F.when(F.col(_SPLITS).isNotNull(), F.sequence(F.lit(0), F.col(_SPLITS) - 1)).otherwise(F.array(F.lit(0)))
     salted_right = (
-        right.where(~any_null).join(hot, keys, "left").withColumn(_SALT, F.explode(copies)).drop(_SPLITS)
+        right.where(not_null)
+        .join(hot, keys, "left")
+        .withColumn(_SALT, salts(right, ~F.col(_SALT_LEFT), False))
+        .drop(_SPLITS, _SALT_LEFT)
     )
     joined = salted_left.join(salted_right, keys + [_SALT], how)
     return joined.select(*keys, *left_cols, *right_cols)

@@ -22,6 +22,12 @@ def test_split_join_equals_plain_join_on_made_up_rows(spark):
         want = left.join(right, ["k"], how).select("k", "l", "r")
         assert spark_rows(got) == spark_rows(want), how
     assert {r.k for r in hot_keys(left, ["k"], **FORCE).collect()} == {"a", "b"}
+    # The same rows with the sides swapped: now the right side holds the hot keys.
+    got = split_hot_join(right, left, ["k"], **FORCE)
+    want = right.join(left, ["k"], "inner").select("k", "r", "l")
+    assert spark_rows(got) == spark_rows(want)
+    sides = {r["k"]: r["__salt_left"] for r in hot_keys(right, ["k"], other=left, **FORCE).collect()}
+    assert sides == {"a": False, "b": False}
 
 
 def test_common_titles_with_split_hot_titles(spark, sf_dir):
@@ -35,6 +41,12 @@ def test_common_titles_with_split_hot_titles(spark, sf_dir):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_common_titles_with_the_hot_title_on_the_right(spark, sf_dir):
+    listings = Tables(spark, sf_dir).listings
+    got = compare.common_titles(listings, "disney", "netflix", **FORCE)
+    assert spark_rows(got) == spark_rows(compare.common_titles(listings, "disney", "netflix"))
+
+
 def test_all_pairs_with_split_hot_titles(spark, sf_dir):
     t = Tables(spark, sf_dir)
     got = compare.common_titles_all_pairs(t.listings, t.platforms, **FORCE)
