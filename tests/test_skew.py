@@ -57,3 +57,13 @@ def test_lookup_answers_with_split_hot_terms(spark, sf_dir):
     t = Tables(spark, sf_dir)
     got = requests.lookup_answers(t.search_requests, t.platforms, t.listings, **FORCE)
     assert spark_rows(got) == spark_rows(requests.lookup_answers(t.search_requests, t.platforms, t.listings))
+
+
+def test_hot_key_table_is_capped_and_the_rest_still_joins(spark):
+    # Made-up rows: ten keys of ten rows each, all above the hot threshold.
+    left = spark.createDataFrame([(f"k{k}", i) for k in range(10) for i in range(10)], "k string, l int")
+    right = spark.createDataFrame([(f"k{k}", k) for k in range(10)], "k string, r int")
+    capped = dict(hot_rows=5, rows_per_split=3, max_splits=7, max_hot_keys=3)
+    assert hot_keys(left, ["k"], other=right, **capped).count() == 3
+    got = split_hot_join(left, right, ["k"], **capped)
+    assert spark_rows(got) == spark_rows(left.join(right, ["k"]).select("k", "l", "r"))
