@@ -48,6 +48,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+def save_catalog(df: DataFrame, name: str, path: str, mode: str = "overwrite", partition_by: str | None = None) -> DataFrame:
+    """Store rows as the Parquet table ``name`` at ``path`` in the session catalog and return it.
+
+    ``mode="overwrite"`` replaces the table, so reloading is idempotent; ``mode="append"`` adds
+    the rows without removing duplicates.
+    """
+    writer = df.write.mode(mode).format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name).select(*df.columns)
+
+
 def export_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a result as JSON Lines: one object per line, ISO dates, NULL fields left out.
 

@@ -94,3 +94,18 @@ def test_one_platform_table_reads_only_its_partition(spark, small_dir):
     hulu = ingest.read_platform_catalog(spark, path, "hulu")
     assert hulu.count() == lines.where("platform = 'hulu'").count()
     assert "PartitionFilters: [isnotnull(platform" in hulu._jdf.queryExecution().executedPlan().toString()
+
+
+def test_named_table_replace_is_idempotent_and_append_adds(spark, small_dir):
+    from marquee.sources.storage import save_catalog
+
+    listings = Tables(spark, small_dir).listings
+    netflix = listings.where("platform = 'netflix'")
+    disney = listings.where("platform = 'disney'")
+    name, path = unique_name("catalog"), f"{scratch()}/table"
+    once = spark_rows(save_catalog(netflix, name, path))
+    assert spark_rows(save_catalog(netflix, name, path)) == once
+    both = save_catalog(disney, name, path, mode="append")
+    assert spark_rows(both) == spark_rows(netflix.unionByName(disney))
+    replaced = save_catalog(disney, name, path)
+    assert spark_rows(replaced) == spark_rows(disney)
