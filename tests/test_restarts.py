@@ -131,3 +131,32 @@ def test_stream_lookup_answers_answer_each_request_once(spark, small_dir):
     expected = lookup_answers(t.search_requests, t.platforms, t.listings).drop("platform_id")
     assert got.count() == got.select("request_id").distinct().count()
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_a_batch_that_fails_after_writing_is_replayed_once(spark, small_dir):
+    from marquee.schema import SEARCH_REQUESTS_SCHEMA
+    from marquee.streaming.sources import batch_writer, read_batches, run_until_caught_up, stream_folder
+
+    requests = Tables(spark, small_dir).search_requests
+    staging = _staged(requests, 3, ["request_id"])
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _move_parts(spark, staging, landing, [1, 2, 3])
+    write = batch_writer(f"{out}/sink")
+    failed = []
+
+    def write_then_fail_once(batch, batch_id):
+        write(batch.select("request_id", "kind"), batch_id)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped after writing, before the batch committed")
+
+    def run():
+        stream = stream_folder(spark, f"{landing}/*", SEARCH_REQUESTS_SCHEMA, max_files_per_trigger=1)
+        run_until_caught_up(stream.writeStream.foreachBatch(write_then_fail_once), f"{out}/ck")
+
+    with pytest.raises(Exception):
+        run()
+    run()
+    got = read_batches(spark, f"{out}/sink", requests.select("request_id", "kind").schema).drop("batch")
+    assert spark_rows(got) == spark_rows(requests.select("request_id", "kind"))
