@@ -61,6 +61,7 @@ def test_ingest_twice_leaves_the_same_table(spark, small_dir):
 
 
 def _lines(spark, platform, export, n):
+    # Made-up export lines for one file of one export.
     ts = datetime.datetime.fromisoformat(export + "T06:00:00")
     rows = [(f"exports/{platform}/{export}/titles-1.csv", i + 1, f"s{i},Movie,T{i}", platform, ts) for i in range(n)]
     return spark.createDataFrame(rows, CATALOG_LINES_SCHEMA)
