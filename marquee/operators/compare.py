@@ -99,7 +99,7 @@ def common_titles_all_pairs(listings: DataFrame, platforms: DataFrame, **split)
     )
     # shared_titles has one row per title, so this inner join keeps exactly the rows of shared
     # titles, with a hot title's rows split over several tasks.
-    rows = split_hot_join(rows, shared_titles(listings), ["title"], **split)
+    rows = split_hot_join(rows, shared_titles(listings), ["title"], right_unique=True, **split)
     left = rows.join(pairs, rows["platform"] == pairs["left_platform"]).select(
         "title", "left_platform", "right_platform",
         F.col("show_id").alias("left_show_id"), F.col("date_added").alias("left_date"), SCAN_POSITION,

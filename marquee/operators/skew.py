@@ -80,20 +80,22 @@ def split_hot_join(
     max_splits: int = MAX_SPLITS,
     max_hot_keys: int = MAX_HOT_KEYS,
     how: str = "inner",
+    right_unique: bool = False,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` with hot keys split over several tasks.
 
     One join on (keys, salt): a cold key has salt 0 on both sides; for a hot key the larger side
     gets a salt below the key's split count and the other side's rows are copied once per salt.
     A left join only salts the left side (copying left rows would repeat their NULL matches), so
-    there only left-hot keys are split. Left rows with a NULL key match nothing; they are spread by
+    there only left-hot keys are split; so does ``right_unique``, for a right side with one row
+    per key, which can never be the hot side. Left rows with a NULL key match nothing; they are spread by
     their hash so that they never pile up on one task, and a left join keeps them. Output
     columns: the keys, the other left columns, the other right columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
-    other = right if how == "inner" else None
+    other = right if how == "inner" and not right_unique else None
     hot = F.broadcast(hot_keys(left, keys, hot_rows, rows_per_split, max_splits, max_hot_keys, other))
     left_cols = [c for c in left.columns if c not in keys]
     right_cols = [c for c in right.columns if c not in keys]
