@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 @pandas_udf("string")
 def fold_unicode(titles: pd.Series) -> pd.Series:
     """NFKC-normalise and case-fold each title; NULL stays NULL."""
-    return titles.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t).casefold())
+    return titles.map(lambda t: unicodedata.normalize("NFKC", t).casefold() if isinstance(t, str) else None)
 
 
 def match_key(folded: Column) -> Column:
