@@ -62,3 +62,18 @@ def test_genre_counts_sum_to_rows_with_a_genre(spark, sf_dir):
     listings = Tables(spark, sf_dir).listings
     total = sum(r.n for r in genres.genre_counts(listings, "netflix").collect())
     assert total == listings.where("platform = 'netflix' AND listed_in IS NOT NULL").count()
+
+
+def _pure_jobs():
+    from marquee.jobs import all_jobs
+
+    names = [n for n, fn in all_jobs().items() if fn.__module__.endswith(("catalog_jobs", "request_jobs"))]
+    return sorted(n for n in names if n != "lookup_request_answers")
+
+
+@pytest.mark.parametrize("name", _pure_jobs())
+def test_catalog_and_request_jobs_stay_in_the_jvm(spark, sf_dir, name):
+    from marquee.jobs import all_jobs
+
+    p = plan(all_jobs()[name](spark, sf_dir))
+    assert "EvalPython" not in p and "PythonUDF" not in p
