@@ -17,3 +17,15 @@ def test_list_prints_every_job(capsys):
 
 def test_unknown_job_is_refused(capsys):
     assert main(["run", "no_such_job", "/nowhere"]) == 2
+
+
+def test_session_settings_are_added_and_overrides_win():
+    from pyspark.sql import SparkSession
+
+    from marquee.session import SETTINGS, configure
+
+    builder = configure(SparkSession.Builder(), shuffle_partitions=7, **{"spark.sql.session.timeZone": "Europe/Paris"})
+    options = builder._options
+    assert options["spark.sql.shuffle.partitions"] == "7"
+    assert options["spark.sql.session.timeZone"] == "Europe/Paris"
+    assert all(options[k] == v for k, v in SETTINGS.items() if k != "spark.sql.session.timeZone")
