@@ -7,8 +7,9 @@ re-delivered line once.
 
 * ``ingest_lines``: every line, naive comma rule (or quoted fields), one row per input row.
 * ``refresh_snapshot``: each platform's latest full export only, each (file, line) once.
-* ``append_deliveries``: incremental appends, each delivery (file, received_at) loaded exactly
-  once across runs, cut points and restarts, through a ledger of committed loads.
+* ``DeliveryLoader``: incremental appends, each delivery (file, received_at) loaded exactly once
+  across runs, cut points and restarts, through a ledger of committed loads.
+* ``read_platform_catalog``: one platform's catalog, reading only its partition.
 """
 
 from __future__ import annotations
