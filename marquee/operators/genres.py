@@ -80,3 +80,46 @@ def genre_share_by_year(listings: DataFrame) -> DataFrame:
     return joined.select(
         "platform", "release_year", "genre", "n", pct_half_up(F.col("n"), F.col("den")).alias("pct")
     )
+
+
+def genre_trend_by_year(listings: DataFrame, k: int = 3, span: int = 3) -> DataFrame:
+    """``platform, rank, genre, slope, latest_pct``: per platform, the ``k`` genres whose yearly
+    share rose most over the platform's last ``span`` release years.
+
+    The window ends at the platform's latest non-NULL release year. A genre's share of a year is
+    100 * (its rows) / (all rows released that year), unrounded; years in the window where the
+    genre has no rows count as 0. ``slope`` is the least-squares slope of share on year, in
+    percentage points per year, and ``latest_pct`` the share in the last year. Only genres with
+    rows in the window take part; ranking is by slope descending, then genre ascending.
+
+    With constant years the slope is a weighted sum of shares, sum((x - mean) * p) / sum((x -
+    mean)^2), so it is one more aggregation over the (platform, year, genre) counts: no pivot,
+    and missing years need no rows. Year totals are summed from those same counts (the NULL
+    genre included), so the rows are scanned and aggregated once; the per-platform latest year
+    is a one-row-per-platform aggregate joined back.
+    """
+    span = int(span)
+    offsets = [float(x) for x in range(span)]
+    x_mean = sum(offsets) / span
+    sxx = sum((x - x_mean) ** 2 for x in offsets)
+
+    dated = listings.where(F.col("release_year").isNotNull())
+    latest = dated.groupBy("platform").agg(F.max("release_year").alias("latest"))
+    recent = dated.join(latest, "platform").where(F.col("release_year") > F.col("latest") - F.lit(span))
+    counts = recent.groupBy("platform", "release_year", "latest", F.col("listed_in").alias("genre")).agg(
+        F.count("*").alias("n")
+    )
+    totals = counts.groupBy("platform", "release_year").agg(F.sum("n").alias("den"))
+    per_genre = counts.where(F.col("genre").isNotNull())
+    shares = per_genre.join(totals, ["platform", "release_year"]).select(
+        "platform",
+        "genre",
+        (F.col("release_year") - F.col("latest") + F.lit(span - 1)).alias("x"),
+        (F.col("n").cast("double") * F.lit(100.0) / F.col("den")).alias("p"),
+    )
+    trend = shares.groupBy("platform", "genre").agg(
+        (F.sum((F.col("x") - F.lit(x_mean)) * F.col("p")) / F.lit(sxx)).alias("slope"),
+        F.sum(F.when(F.col("x") == F.lit(span - 1), F.col("p")).otherwise(F.lit(0.0))).alias("latest_pct"),
+    )
+    ranked = rank_within(trend, ["platform"], k, score="slope")
+    return ranked.select("platform", "rank", "genre", "slope", "latest_pct")

@@ -531,3 +531,25 @@ FROM g JOIN t USING (platform, release_year)
 def genre_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each genre string's share of every platform's releases per year."""
     return genres.genre_share_by_year(Tables(spark, tables_dir).listings)
+
+
+GENRE_TREND_BY_YEAR_SQL = """
+WITH d AS (SELECT * FROM listings WHERE release_year IS NOT NULL),
+l AS (SELECT platform, max(release_year) AS latest FROM d GROUP BY 1),
+r AS (SELECT d.*, l.latest FROM d JOIN l USING (platform) WHERE d.release_year > l.latest - 3),
+t AS (SELECT platform, release_year, count(*) AS den FROM r GROUP BY 1, 2),
+g AS (SELECT platform, release_year, latest, listed_in AS genre, count(*) AS n FROM r
+      WHERE listed_in IS NOT NULL GROUP BY 1, 2, 3, 4),
+s AS (SELECT g.platform, g.genre, g.release_year - g.latest + 2 AS x, CAST(g.n AS DOUBLE) * 100.0 / t.den AS p
+      FROM g JOIN t USING (platform, release_year)),
+tr AS (SELECT platform, genre, sum((x - 1) * p) / 2.0 AS slope,
+              sum(CASE WHEN x = 2 THEN p ELSE 0.0 END) AS latest_pct FROM s GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY platform ORDER BY slope DESC, genre ASC NULLS LAST) AS rank FROM tr)
+SELECT platform, rank, genre, slope, latest_pct FROM k WHERE rank <= 3
+"""
+
+
+def genre_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per platform, the three genres whose yearly share rose most over its last three release
+    years."""
+    return genres.genre_trend_by_year(Tables(spark, tables_dir).listings, 3, 3)
