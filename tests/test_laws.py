@@ -63,3 +63,18 @@ def test_type_counts_fit_inside_the_total(spark, sf_dir):
     total = sum(r.n for r in counts.compare_total(listings, platforms).collect())
     assert total == listings.join(platforms, listings.platform == platforms.code, "left_semi").count()
     assert sum(r.n for r in counts.yearly_release_counts(t.listings).collect()) == t.listings.count()
+
+
+def test_trend_latest_share_equals_the_yearly_genre_share(spark, sf_dir):
+    listings = Tables(spark, sf_dir).listings
+    latest = {r.platform: r.y for r in listings.groupBy("platform").agg(F.max("release_year").alias("y")).collect()}
+    shares = {
+        (r.platform, r.genre): r.pct
+        for r in genres.genre_share_by_year(listings).collect()
+        if r.release_year == latest[r.platform]
+    }
+    trend = genres.genre_trend_by_year(listings, 1000, 3).collect()
+    assert trend
+    for r in trend:
+        rounded = float(shares.get((r.platform, r.genre), 0))
+        assert abs(r.latest_pct - rounded) <= 0.005 + 1e-9
