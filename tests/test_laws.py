@@ -21,7 +21,8 @@ def test_all_pairs_agree_with_two_platform_pairs(spark, sf_dir):
 
 def test_pair_counts_agree_with_the_count_of_pairs(spark, sf_dir):
     t = Tables(spark, sf_dir)
-    by_pair = {(r.left_platform, r.right_platform): r.n_pairs for r in compare.common_title_count_by_pair(t.listings, t.platforms).collect()}
+    pairs = compare.common_title_count_by_pair(t.listings, t.platforms).collect()
+    by_pair = {(r.left_platform, r.right_platform): r.n_pairs for r in pairs}
     for (left, right), n in by_pair.items():
         assert compare.common_title_count(t.listings, left, right).collect()[0].n == n
 
