@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marquee.llm.decontaminate import find_passages
 from marquee.llm.language import identify_language, train_language_model
 from marquee.llm.map_text import in_part
 from marquee.llm.near_duplicates import near_duplicates
+from marquee.llm.packing import pack
 from marquee.llm.quality import score_quality, train_quality_model
 from marquee.sources.readers import table_path
 
@@ -43,3 +46,15 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their pairs of neighbouring words."""
     return near_duplicates(_table(spark, tables_dir, "documents", "doc_id", "text"), shingle_words=2, percent=80)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences of up to 4096 tokens."""
+    packed = pack(_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_definition(), end_id=2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A tokenizer file's text; the folder is that in TOKENIZER_DIR unless given."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.scratch import Scratch
-from marquee.llm.text_arrays import WHITE_SPACE, blocks, mix, word_ngrams, words
+from marquee.llm.text_arrays import WHITE_SPACE, blocks, mix, ranges, word_ngrams, words
 
 #: Registers of a signature. With 32 bands of 6, documents at a similarity of 0.8 share a band with
 #: a probability of 0.99994, at 0.9 of all but 1e-10.
@@ -124,9 +124,8 @@ def links_within(hashes: np.ndarray, offsets: np.ndarray, percent: int, split: i
             continue
         own = place[offsets[i] : offsets[i + 1]]
         marked[own] = True
-        begins = np.cumsum(sizes[rest]) - sizes[rest]
-        members = np.arange(sizes[rest].sum()) + np.repeat(offsets[rest] - begins, sizes[rest])
-        common = np.add.reduceat(marked[place[members]], begins, dtype=np.int64)
+        members = ranges(offsets[rest], sizes[rest])
+        common = np.add.reduceat(marked[place[members]], np.cumsum(sizes[rest]) - sizes[rest], dtype=np.int64)
         marked[own] = False
         for j in rest[100 * common >= percent * (sizes[i] + sizes[rest] - common)]:
             if group[j] != group[i]:

@@ -71,10 +71,11 @@ NOT_ALPHANUMERIC = byte_table(bytes(b for b in range(128) if not chr(b).isalnum(
 
 
 @cache
-def _byte_codes() -> np.ndarray:
-    """A fixed random 64-bit code for each byte; A-Z share the codes of a-z."""
+def _byte_codes(fold_case: bool) -> np.ndarray:
+    """A fixed random 64-bit code for each byte; with ``fold_case`` A-Z share the codes of a-z."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold_case:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     return codes
 
 
@@ -93,9 +94,9 @@ def powers(n: int) -> np.ndarray:
     return np.concatenate(([np.uint64(1)], np.cumprod(np.full(n, _ODD | np.uint64(1), np.uint64))))
 
 
-def words(block: Block, separators: np.ndarray) -> Words:
-    """The words of a block: longest runs of bytes that are no separators, within a row. Hashes
-    ignore the case of A-Z."""
+def words(block: Block, separators: np.ndarray, fold_case: bool = True) -> Words:
+    """The words of a block: longest runs of bytes that are no separators, within a row. With
+    ``fold_case`` the hashes ignore the case of A-Z."""
     data, offsets = block.data, block.offsets
     inside = ~separators[data]
     if not inside.any():
@@ -114,7 +115,7 @@ def words(block: Block, separators: np.ndarray) -> Words:
     longest = 1 << int(length.max()).bit_length()
     spans = np.diff(start, append=len(data))
     place = np.arange(start[0], len(data)) - np.repeat(start, spans)
-    codes = _byte_codes()[data[start[0] :]]
+    codes = _byte_codes(fold_case)[data[start[0] :]]
     codes[~inside[start[0] :]] = 0
     codes *= powers(longest)[np.minimum(place, longest)]
     return Words(start, end, row, mix(np.add.reduceat(codes, start - start[0]) + length.astype(np.uint64)))
@@ -157,6 +158,11 @@ def characters(block: Block, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     return codes.astype(np.uint32), offsets
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1 ... start + length - 1 of every range, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
 def ngram_counts(block: Block, buckets: int, fold_case: bool) -> np.ndarray:
     """How often character 1-, 2- and 3-grams occur in each row, hashed to ``buckets`` columns."""
     codes, offsets = characters(block, fold_case)
