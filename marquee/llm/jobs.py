@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import find_passages
 from marquee.llm.language import identify_language, train_language_model
+from marquee.llm.likelihood import score_texts, vocabulary
 from marquee.llm.map_text import in_part
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack
@@ -58,3 +59,13 @@ def tokenizer_definition(name: str = "word_bpe_49k.json", folder: str | None = N
     """A tokenizer file's text; the folder is that in TOKENIZER_DIR unless given."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likelihood of every document under word counts and a subword lattice, both learned from
+    six sevenths of the ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces, scores = vocabulary(file.read())
+    held_out = in_part("doc_id", 7, 2)
+    found = score_texts(_table(spark, tables_dir, "documents", "doc_id", "text"), ~held_out, pieces, scores)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
