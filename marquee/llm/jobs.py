@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import find_passages
+from marquee.llm.edit_fingerprints import edit_fingerprints
 from marquee.llm.language import identify_language, train_language_model
 from marquee.llm.likelihood import score_texts, vocabulary
 from marquee.llm.map_text import in_part
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack
+from marquee.llm.personal_data import KINDS, find_personal_data, train_personal_data_model
+from marquee.llm.personal_examples import labelled_lines
 from marquee.llm.quality import score_quality, train_quality_model
+from marquee.llm.secret_examples import labelled_findings
+from marquee.llm.secrets import find_secrets, train_secret_model
 from marquee.sources.readers import table_path
 
 
@@ -69,3 +74,25 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_part("doc_id", 7, 2)
     found = score_texts(_table(spark, tables_dir, "documents", "doc_id", "text"), ~held_out, pieces, scores)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: numbers and a digest of what the patterns find, and all spans."""
+    model = train_personal_data_model(labelled_lines())
+    found = find_personal_data(_table(spark, tables_dir, "documents", "doc_id", "text"), model).drop("text", "redacted")
+    base = F.filter("spans", lambda s: s["base"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate for a credential in the documents, with the probability that it is one."""
+    documents = _table(spark, tables_dir, "documents", "doc_id", "text", "source")
+    return find_secrets(documents, train_secret_model(labelled_findings(spark)))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit-sensitive fingerprints of every document, its edited text and the next document."""
+    return edit_fingerprints(_table(spark, tables_dir, "documents", "doc_id", "text"))
