@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.scratch import Scratch
 
+EDGES_PER_TASK = 1_000_000
+
 
 def _ranked(node: str, turn: int) -> Column:
     """A node with its rank in a round's order: by number first, then at random."""
@@ -43,17 +45,24 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``; repeated edges, both directions and loops are
     fine, edges with a null end are ignored. Nodes without an edge to another don't appear.
 
-    Every round first runs union-find within each task, which leaves at most one edge for each node
-    there. It then maps each node to the first node of its neighbourhood and keeps the edges that
-    still join different nodes. The first round orders nodes by number, which settles stars around
-    their smallest node at once; later ones order them at random, so that long chains shrink by a
-    constant factor. Only one minimum for each node leaves a task, however many edges it has.
+    Every round runs union-find within tasks of at most ``EDGES_PER_TASK`` edges, which leaves at most
+    one edge for each node there. Where one task holds them all, that is the result. Otherwise the round
+    maps each node to the first of its neighbourhood and keeps the edges that still join different
+    nodes. The first round orders nodes by number, which settles stars around their smallest node at once;
+    later ones order them at random, so that long chains shrink by a constant factor. Only one minimum for
+    each node leaves a task, however many edges it has.
     """
     edges = edges.where("a <> b").select("a", "b").distinct()
     steps: list[DataFrame] = []
     while True:
-        edges = scratch.keep(edges.mapInArrow(_forest, "a long, b long"))
-        if edges.isEmpty():
+        edges = scratch.keep(edges)
+        tasks = -(-edges.count() // EDGES_PER_TASK)
+        if not tasks:
+            break
+        edges = scratch.keep(edges.coalesce(tasks).mapInArrow(_forest, "a long, b long"))
+        if tasks == 1:
+            roots = edges.select(F.col("a").alias("node"), F.col("a").alias("to")).distinct()
+            steps.append(edges.select(F.col("b").alias("node"), F.col("a").alias("to")).union(roots))
             break
         turn = len(steps)
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

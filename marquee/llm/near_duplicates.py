@@ -35,17 +35,18 @@ BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 #: Documents of a neighbourhood that one task compares with each other, about.
 BLOCK_DOCUMENTS = 1000
+#: Rows of a block and bits of a shingle's hash fit in one 64-bit key, which sorts fast.
+SET_ROWS, _HASH_BITS = 1000, 54
 
 
 def shingle_sets(block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each row of a block, sorted by row: hashes and row offsets."""
+    """The distinct shingles of each row of a block (``SET_ROWS`` at most): hashes, sorted within each
+    row, and row offsets."""
     found = words(block, WHITE_SPACE)
     hashes, row = word_ngrams(found.hash, found.row, shingle_words)
-    order = np.lexsort((hashes, row))
-    hashes, row = hashes[order], row[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-    return hashes[new], np.searchsorted(row[new], np.arange(len(block.offsets)))
+    keys = np.unique(row.astype(np.uint64) << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS))
+    offsets = np.searchsorted(keys, np.arange(len(block.offsets), dtype=np.uint64) << np.uint64(_HASH_BITS))
+    return keys & np.uint64((1 << _HASH_BITS) - 1), offsets
 
 
 def signatures(hashes: np.ndarray, offsets: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -86,7 +87,7 @@ def band_keys(least: np.ndarray, rows: int) -> np.ndarray:
 def _sketch(shingle_words: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], rows=SET_ROWS):
                 hashes, offsets = shingle_sets(block, shingle_words)
                 sizes = np.diff(offsets)
                 keys = band_keys(signatures(hashes, offsets), ROWS)
@@ -137,7 +138,7 @@ def links_within(hashes: np.ndarray, offsets: np.ndarray, percent: int, split: i
 def _link(shingle_words: int, percent: int):
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-        hashes, sizes = zip(*(shingle_sets(block, shingle_words) for block in blocks(table["text"])))
+        hashes, sizes = zip(*(shingle_sets(block, shingle_words) for block in blocks(table["text"], rows=SET_ROWS)))
         offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(x) for x in sizes]))))
         split = 0
         if table["low"][0] != table["high"][0]:  # a cell of two blocks; one of them may be empty
