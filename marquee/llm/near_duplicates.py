@@ -44,7 +44,8 @@ def shingle_sets(block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     row, and row offsets."""
     found = words(block, WHITE_SPACE)
     hashes, row = word_ngrams(found.hash, found.row, shingle_words)
-    keys = np.unique(row.astype(np.uint64) << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS))
+    keys = np.sort(row.astype(np.uint64) << np.uint64(_HASH_BITS) | hashes >> np.uint64(64 - _HASH_BITS))
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
     offsets = np.searchsorted(keys, np.arange(len(block.offsets), dtype=np.uint64) << np.uint64(_HASH_BITS))
     return keys & np.uint64((1 << _HASH_BITS) - 1), offsets
 
