@@ -22,10 +22,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
     )
     session = builder.getOrCreate()
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
