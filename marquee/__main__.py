@@ -11,6 +11,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding <table>.parquet for each input table")
     run.add_argument("--out", help="write the result here instead of showing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    run.add_argument("--target", help="folder, or view name, where a storing job keeps its own output")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
@@ -40,8 +42,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         print(f"unknown job: {args.job}", file=sys.stderr)
         return 2
+    if args.target and "target" not in inspect.signature(jobs[args.job]).parameters:
+        print(f"{args.job} stores nothing of its own", file=sys.stderr)
+        return 2
     spark = configure(SparkSession.builder.appName(f"marquee-{args.job}")).getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **({"target": args.target} if args.target else {}))
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     else:

@@ -30,8 +30,8 @@ N_FIELDS = len(CATALOG_COLUMNS)
 
 # A line's trailing carriage return; \z so that only the very last character can match.
 _TRAILING_CR = "\r\\z"
-_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INT_SHAPE = "^[+-]?[0-9]+$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 # One field of a quoted line, anchored at the line start or just after a comma and ending before
 # a comma or the line end: a closed quoted field, a quote that never closes (the rest of the
@@ -130,4 +130,4 @@ def show_id_of_line(line: Column) -> Column:
     Only the text before the first comma is looked at; the rest of the line is never split.
     """
     first = F.regexp_replace(strip_carriage_return(F.substring_index(line, ",", 1)), "^\ufeff", "")
-    return F.when(first.rlike("^s[0-9]+$"), first)
+    return F.when(first.rlike(r"^s[0-9]+\z"), first)

@@ -21,8 +21,10 @@ def fold_unicode(titles: pd.Series) -> pd.Series:
 
 
 def match_key(folded: Column) -> Column:
-    """Letters and digits of a folded title, separated by single spaces."""
-    return F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " "))
+    """Letters (with their combining marks) and digits of a folded title, separated by single spaces;
+    the trimmed title itself when it has none."""
+    key = F.trim(F.regexp_replace(folded, r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.when(key == "", F.trim(folded)).otherwise(key)
 
 
 def is_cut_off(title: Column) -> Column:

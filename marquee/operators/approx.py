@@ -15,16 +15,21 @@ sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.compare import platform_pairs
 from marquee.operators.search import platform_rows
 
 
+def _marked_title() -> Column:
+    """A title behind a constant character: sketches leave out empty strings, which are titles."""
+    return F.concat(F.lit("="), F.col("title"))
+
+
 def approx_distinct_titles(listings: DataFrame, lg_k: int = 14) -> DataFrame:
     """``platform, n_titles_est``: estimated distinct non-NULL titles of every platform."""
-    sketches = listings.groupBy("platform").agg(F.hll_sketch_agg("title", int(lg_k)).alias("sketch"))
+    sketches = listings.groupBy("platform").agg(F.hll_sketch_agg(_marked_title(), int(lg_k)).alias("sketch"))
     return sketches.select("platform", F.hll_sketch_estimate("sketch").cast("long").alias("n_titles_est"))
 
 
@@ -69,7 +74,7 @@ def approx_shared_titles(listings: DataFrame, platforms: DataFrame, lg_nom_entri
     sketches = (
         listings.where(F.col("title").isNotNull())
         .groupBy("platform")
-        .agg(F.theta_sketch_agg("title", int(lg_nom_entries)).alias("sketch"))
+        .agg(F.theta_sketch_agg(_marked_title(), int(lg_nom_entries)).alias("sketch"))
     )
     pairs = platform_pairs(platforms).select("left_platform", "right_platform")
     left = sketches.select(F.col("platform").alias("left_platform"), F.col("sketch").alias("ls"))

@@ -11,7 +11,7 @@ row per title with its row count, and the pair count is the sum of the products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.search import platform_rows
@@ -184,6 +184,7 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
         "platform", "title", repaired_title(F.col("title"), spill).alias("repaired")
     )
     units = rows.groupBy("platform", "title", "repaired").agg(F.count("*").alias("n"))
+    units = units.withColumn("n", F.sum("n").over(Window.partitionBy("platform", "title")))  # all rebuilt forms
     # Fold each distinct title once (and each rebuilt title once); keys come from the folded text.
     folded = units.select(
         "platform", "title", "n", "repaired",
@@ -221,7 +222,10 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
         return side(name, plain, "full_key").unionByName(side(name, plain, "head_key"))
 
     on = ["left_platform", "right_platform", "key"]
-    same = side("left", keyed, "full_key").join(side("right", keyed, "full_key"), on)
+    # Equal cut titles match by themselves, whatever they are rebuilt to.
+    cut = keyed.where("cut").select("platform", "title", "n", "cut", F.concat(F.lit('"'), "title").alias("full_key")).distinct()
+    whole = keyed.select(cut.columns).unionByName(cut)
+    same = side("left", whole, "full_key").join(side("right", whole, "full_key"), on)
     strength = (
         F.when(F.col("left_title") == F.col("right_title"), 1)
         .when(F.col("left_cut") | F.col("right_cut"), 3)

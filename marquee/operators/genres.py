@@ -105,7 +105,7 @@ def genre_trend_by_year(listings: DataFrame, k: int = 3, span: int = 3) -> DataF
 
     dated = listings.where(F.col("release_year").isNotNull())
     latest = dated.groupBy("platform").agg(F.max("release_year").alias("latest"))
-    recent = dated.join(latest, "platform").where(F.col("release_year") > F.col("latest") - F.lit(span))
+    recent = dated.join(F.broadcast(latest), "platform").where(F.col("release_year") > F.col("latest") - F.lit(span))
     counts = recent.groupBy("platform", "release_year", "latest", F.col("listed_in").alias("genre")).agg(
         F.count("*").alias("n")
     )

@@ -103,12 +103,14 @@ def snapshot_changes(lines: DataFrame) -> DataFrame:
         )
     )
     ids = seen.where(F.col("show_id").isNotNull()).withColumnRenamed("export_date", "seen_date")
-    tagged = ids.join(roles, ["platform", "seen_date"])
+    tagged = ids.join(F.broadcast(roles), ["platform", "seen_date"])  # two rows for each export
     per_id = tagged.groupBy("platform", "export_date", "previous_date", "show_id").agg(
         F.max("now").alias("now"), F.min("now").alias("not_before")
     )
-    return per_id.groupBy("platform", "export_date", "previous_date").agg(
+    counted = per_id.groupBy("platform", "export_date", "previous_date").agg(
         count_if((F.col("now") == 1) & (F.col("not_before") == 1)).alias("n_added"),
         count_if(F.col("now") == 0).alias("n_removed"),
         count_if((F.col("now") == 1) & (F.col("not_before") == 0)).alias("n_kept"),
     )
+    # Exports without a valid show id on either side still have a step, with zeros.
+    return steps.join(counted, ["platform", "export_date", "previous_date"], "left").fillna(0, ["n_added", "n_removed", "n_kept"])

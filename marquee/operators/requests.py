@@ -21,7 +21,7 @@ from marquee.operators.skew import split_hot_join
 from marquee.schema import TV_SHOW
 
 SHOWN_IDS = 20
-_INT_SHAPE = "^[+-]?[0-9]+$"
+_INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

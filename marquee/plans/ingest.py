@@ -62,7 +62,7 @@ def latest_snapshot_lines(lines: DataFrame) -> DataFrame:
     """The lines of each platform's most recent export, each (source_file, line_no) once."""
     dated = lines.withColumn("export_date", export_date(F.col("source_file")))
     latest = dated.groupBy("platform").agg(F.max("export_date").alias("export_date"))
-    current = dated.join(latest, ["platform", "export_date"], "left_semi")
+    current = dated.join(F.broadcast(latest), ["platform", "export_date"], "left_semi")  # one row per platform
     return current.dropDuplicates(["source_file", "line_no"])
 
 
@@ -122,7 +122,7 @@ class DeliveryLoader:
         if fail_before_commit:
             raise InterruptedError("load stopped before its commit")
         # The ledger entry of one load lists files, not lines; one file keeps the commit whole.
-        deliveries.withColumn("load", F.lit(load_id)).coalesce(1).write.mode("append").parquet(
+        deliveries.withColumn("load", F.lit(load_id)).repartition(1).write.mode("append").parquet(
             f"{self.ledger_path}/load={load_id}"
         )
         return load_id

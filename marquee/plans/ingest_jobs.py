@@ -1,6 +1,8 @@
 """Jobs that load delivered export lines and check them.
 
-Each storing job writes below a new run folder of the shared folder and returns what it stored.
+Each storing job takes an optional ``target`` folder and returns what is stored there: run again with the
+same one, it replaces the catalogs it loads, or appends what is new. Without one, every run writes to a new
+folder below the shared folder.
 """
 
 from __future__ import annotations
@@ -40,16 +42,16 @@ FROM v
 CATALOG_INGEST_SQL = _NAIVE_FIELDS_SQL + _TYPED_SQL
 
 
-def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load every delivered line with the naive comma and pipe rules into per-platform tables."""
     lines = Tables(spark, tables_dir).catalog_lines
-    return ingest.ingest_lines(lines, f"{new_run_dir(spark, 'catalog_ingest')}/catalog")
+    return ingest.ingest_lines(lines, target or f"{new_run_dir(spark, 'catalog_ingest')}/catalog")
 
 
-def catalog_ingest_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_ingest_quoted(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load every delivered line honouring double-quoted fields into per-platform tables."""
     lines = Tables(spark, tables_dir).catalog_lines
-    return ingest.ingest_lines(lines, f"{new_run_dir(spark, 'catalog_ingest_quoted')}/catalog", quoted=True)
+    return ingest.ingest_lines(lines, target or f"{new_run_dir(spark, 'catalog_ingest_quoted')}/catalog", quoted=True)
 
 
 CATALOG_SNAPSHOT_REFRESH_SQL = """
@@ -65,23 +67,23 @@ WITH d AS (
 )
 
 
-def catalog_snapshot_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_snapshot_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Replace each platform's catalog with its latest full export."""
     lines = Tables(spark, tables_dir).catalog_lines
-    return ingest.refresh_snapshot(lines, f"{new_run_dir(spark, 'catalog_snapshot_refresh')}/catalog")
+    return ingest.refresh_snapshot(lines, target or f"{new_run_dir(spark, 'catalog_snapshot_refresh')}/catalog")
 
 
 CATALOG_INCREMENTAL_APPEND_SQL = CATALOG_INGEST_SQL
 
 
-def catalog_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_incremental_append(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Append every delivery not yet loaded, then return the committed catalog.
 
-    Scheduled runs call ``DeliveryLoader.load`` again with the same root; a run finds only the
-    deliveries no earlier run committed.
+    Scheduled runs name the same ``target``; each then appends only the deliveries that no earlier
+    run committed.
     """
     lines = Tables(spark, tables_dir).catalog_lines
-    loader = ingest.DeliveryLoader(spark, new_run_dir(spark, "catalog_incremental_append"))
+    loader = ingest.DeliveryLoader(spark, target or new_run_dir(spark, "catalog_incremental_append"))
     loader.load(lines)
     return loader.catalog()
 

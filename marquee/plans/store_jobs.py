@@ -1,4 +1,6 @@
-"""Jobs that store or export results: type partitions, JSON Lines exports and named views."""
+"""Jobs that store or export results: type partitions, JSON Lines exports and named views.
+
+The exports take an optional ``target`` folder, which they replace."""
 
 from __future__ import annotations
 
@@ -55,11 +57,11 @@ def list_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 TYPE_COUNT_EXPORT_SQL = "SELECT count(*) AS n FROM listings WHERE platform = 'netflix' AND type = 'TV Show'"
 
 
-def type_count_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def type_count_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Netflix's TV-show count, exported as JSON Lines and read back."""
     t = Tables(spark, tables_dir)
     search.require_platform(t.platforms, DEFAULT_PLATFORM)
-    path = f"{new_run_dir(spark, 'type_count_export')}/export"
+    path = target or f"{new_run_dir(spark, 'type_count_export')}/export"
     export_json(counts.count_type(t.listings, DEFAULT_PLATFORM, TV_SHOW), path)
     return read_json(spark, path, "n bigint")
 
@@ -72,9 +74,9 @@ SELECT rank, genre, n FROM (
 """
 
 
-def top_genres_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_genres_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Netflix's three most frequent genres, exported as JSON Lines and read back."""
-    path = f"{new_run_dir(spark, 'top_genres_export')}/export"
+    path = target or f"{new_run_dir(spark, 'top_genres_export')}/export"
     export_json(genres.top_genres(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, 3), path)
     return read_json(spark, path, "rank int, genre string, n bigint")
 
@@ -86,13 +88,13 @@ WHERE p.code IN ('netflix', 'disney') GROUP BY p.code
 """
 
 
-def compare_counts_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compare_counts_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Netflix's and disney's TV-show counts in one JSON folder, the second appended."""
     t = Tables(spark, tables_dir)
     first, second = DEFAULT_PLATFORM, DEFAULT_OTHER_PLATFORM
     for code in (first, second):
         search.require_platform(t.platforms, code)
-    path = f"{new_run_dir(spark, 'compare_counts_export')}/export"
+    path = target or f"{new_run_dir(spark, 'compare_counts_export')}/export"
     export_json(counts.compare_counts(t.listings, t.platforms, TV_SHOW, [first]), path, mode="overwrite")
     export_json(counts.compare_counts(t.listings, t.platforms, TV_SHOW, [second]), path, mode="append")
     return read_json(spark, path, "platform string, n bigint")
@@ -104,9 +106,9 @@ FROM listings a JOIN listings b ON a.title = b.title WHERE a.platform = 'netflix
 """
 
 
-def common_titles_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def common_titles_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Titles netflix and disney share, with each side's date added, exported as JSON Lines."""
-    path = f"{new_run_dir(spark, 'common_titles_export')}/export"
+    path = target or f"{new_run_dir(spark, 'common_titles_export')}/export"
     pairs = compare.common_titles(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM, DEFAULT_OTHER_PLATFORM)
     export_json(pairs, path)
     return read_json(spark, path, "left_title string, right_title string, left_date date, right_date date")
@@ -117,10 +119,10 @@ SELECT count(title) AS n FROM listings WHERE platform = 'netflix' AND type = 'Mo
 """
 
 
-def named_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish netflix's 2018 and then 2019 movie count under one name and read the name back."""
+def named_view(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish netflix's 2018 and then 2019 movie count under one name (``target``) and read the name back."""
     listings = Tables(spark, tables_dir).listings
-    name = unique_name(f"{DEFAULT_PLATFORM}_view")
+    name = target or unique_name(f"{DEFAULT_PLATFORM}_view")
     publish_view(counts.count_by_type_year(listings, DEFAULT_PLATFORM, MOVIE, 2018), name)
     publish_view(counts.count_by_type_year(listings, DEFAULT_PLATFORM, MOVIE, DEFAULT_YEAR), name)
     return spark.table(name).select(F.col("n"))

@@ -1,51 +1,60 @@
-"""Streaming jobs over a table folder: the table's Parquet file is the landed input."""
+"""Streaming jobs over a table folder: the table's Parquet files are the landed input.
+
+Each job takes an optional ``target`` folder for its sink and checkpoint. Run again with the same one, it
+goes on from where it stopped; without one, every run starts a new folder below the shared folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators.requests import match_index
-from marquee.sources.readers import Tables
+from marquee.sources.readers import Tables, table_path
 from marquee.sources.storage import new_run_dir
 from marquee.streaming import jobs
 
 
-def _run(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = new_run_dir(spark, job)
+def _landing(tables_dir: str, name: str) -> str:
+    """A table as a path pattern: streams then read a single file as well as a folder of files."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _run(spark: SparkSession, job: str, target: str | None) -> tuple[str, str]:
+    run = target.rstrip("/") if target else new_run_dir(spark, job)
     return f"{run}/sink", f"{run}/checkpoint"
 
 
-def catalog_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_stream_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stream every delivered line into the platform-partitioned catalog table."""
-    sink, checkpoint = _run(spark, "catalog_stream_ingest")
-    return jobs.stream_ingest(spark, tables_dir, sink, checkpoint, name_glob="catalog_lines.parquet")
+    sink, checkpoint = _run(spark, "catalog_stream_ingest", target)
+    return jobs.stream_ingest(spark, _landing(tables_dir, "catalog_lines"), sink, checkpoint)
 
 
-def stream_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_type_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Running delivered-row counts per platform and content type."""
-    sink, checkpoint = _run(spark, "stream_type_counts")
-    return jobs.stream_type_counts(spark, tables_dir, sink, checkpoint, name_glob="catalog_lines.parquet")
+    sink, checkpoint = _run(spark, "stream_type_counts", target)
+    return jobs.stream_type_counts(spark, _landing(tables_dir, "catalog_lines"), sink, checkpoint)
 
 
-def stream_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_genre_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Running counts of each whole genre string per platform."""
-    sink, checkpoint = _run(spark, "stream_genre_counts")
-    return jobs.stream_genre_counts(spark, tables_dir, sink, checkpoint, name_glob="catalog_lines.parquet")
+    sink, checkpoint = _run(spark, "stream_genre_counts", target)
+    return jobs.stream_genre_counts(spark, _landing(tables_dir, "catalog_lines"), sink, checkpoint)
 
 
-def stream_daily_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_search_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Distinct lookups per day, platform number and kind from the request stream."""
-    sink, checkpoint = _run(spark, "stream_daily_search_counts")
-    return jobs.stream_daily_search_counts(spark, tables_dir, sink, checkpoint, name_glob="search_requests.parquet")
+    sink, checkpoint = _run(spark, "stream_daily_search_counts", target)
+    return jobs.stream_daily_search_counts(spark, _landing(tables_dir, "search_requests"), sink, checkpoint)
 
 
-def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_lookup_answers(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Answers to lookups as they are logged, against the stored catalog."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "stream_lookup_answers")
     built = match_index(t.listings)
     built.write.mode("overwrite").parquet(f"{run}/index")
     index = spark.read.schema(built.schema).parquet(f"{run}/index")
-    return jobs.stream_lookup_answers(
-        spark, tables_dir, t.platforms, index, f"{run}/sink", f"{run}/checkpoint", name_glob="search_requests.parquet"
-    )
+    sink, checkpoint = (f"{run}/sink", f"{run}/checkpoint") if target is None else _run(spark, "", target)
+    return jobs.stream_lookup_answers(spark, _landing(tables_dir, "search_requests"), t.platforms, index, sink, checkpoint)

@@ -6,6 +6,7 @@ the caller has not set them, which is what a deployment script or ``spark-submit
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -29,15 +30,17 @@ SETTINGS = {
 
 
 def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None, **overrides: str):
-    """Add the settings to a session builder; ``overrides`` win, then ``shuffle_partitions``.
+    """Add the settings to a session builder that neither it nor ``spark-submit`` has
+    yet; ``overrides`` win over all.
 
     Size ``shuffle_partitions`` to the data: about one partition per 256 MB of the largest
     shuffle (adaptive execution coalesces what turns out smaller).
     """
     settings = dict(SETTINGS)
     if shuffle_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(int(shuffle_partitions))
-    settings.update(overrides)
+        overrides = {"spark.sql.shuffle.partitions": str(int(shuffle_partitions))} | overrides
+    given = {*getattr(builder, "_options", {}), *(key for key, _ in SparkConf().getAll())}
+    settings = {key: value for key, value in settings.items() if key not in given} | overrides
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder

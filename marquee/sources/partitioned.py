@@ -7,7 +7,7 @@ listed from metadata, and a filter on ``type`` reads only the matching partition
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schema import LISTING_COLUMNS, LISTINGS_SCHEMA
@@ -26,16 +26,20 @@ def read_by_type(spark: SparkSession, name: str) -> DataFrame:
     return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTINGS_SCHEMA.fields])
 
 
+def _label() -> Column:
+    """A partition by the value as written, which folder names escape."""
+    return F.concat(F.lit("type="), F.coalesce(F.col("type"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
     """``partition``: one row per stored partition, as ``type=<value>``."""
-    return spark.sql(f"SHOW PARTITIONS {name}")
+    return spark.table(name).select(_label().alias("partition")).distinct()
 
 
 def partition_counts(spark: SparkSession, name: str) -> DataFrame:
     """``partition, n``: rows stored in each partition."""
     table = spark.table(name)
-    label = F.concat(F.lit("type="), F.coalesce(F.col("type"), F.lit("__HIVE_DEFAULT_PARTITION__")))
-    return table.groupBy(label.alias("partition")).agg(F.count("*").alias("n"))
+    return table.groupBy(_label().alias("partition")).agg(F.count("*").alias("n"))
 
 
 def count_partition(spark: SparkSession, name: str, platform: str, content_type: str) -> DataFrame:
