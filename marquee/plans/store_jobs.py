@@ -12,7 +12,7 @@ from marquee.plans.catalog_jobs import DEFAULT_OTHER_PLATFORM, DEFAULT_PLATFORM,
 from marquee.schema import MOVIE, TV_SHOW
 from marquee.sources import partitioned
 from marquee.sources.readers import Tables
-from marquee.sources.storage import export_json, new_run_dir, publish_view, read_json, unique_name
+from marquee.sources.storage import export_json, new_run_dir, publish_view, read_json, save_catalog, unique_name
 
 
 def _store(spark: SparkSession, rows: DataFrame, job: str) -> str:
@@ -126,3 +126,22 @@ def named_view(spark: SparkSession, tables_dir: str, target: str | None = None)
     publish_view(counts.count_by_type_year(listings, DEFAULT_PLATFORM, MOVIE, 2018), name)
     publish_view(counts.count_by_type_year(listings, DEFAULT_PLATFORM, MOVIE, DEFAULT_YEAR), name)
     return spark.table(name).select(F.col("n"))
+
+
+LASTING_GENRE_VIEW_SQL = """
+SELECT listed_in AS genre, count(listed_in) AS n FROM listings WHERE platform = 'netflix' GROUP BY listed_in
+"""
+
+
+def lasting_genre_view(spark: SparkSession, tables_dir: str, view: str = "common_genre", platform: str = DEFAULT_PLATFORM) -> DataFrame:
+    """Publish a platform's genre counts as a view over its stored catalog, read from another session.
+
+    The catalog is the table ``<view>_catalog``. The view counts its rows whenever it is read, so that
+    replacing the table is enough to keep the counts current.
+    """
+    t = Tables(spark, tables_dir)
+    search.require_platform(t.platforms, platform)
+    table = f"{view}_catalog"
+    save_catalog(search.platform_rows(t.listings, platform), table, f"{new_run_dir(spark, 'lasting_genre_view')}/catalog")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT listed_in AS genre, count(listed_in) AS n FROM {table} GROUP BY listed_in")
+    return spark.newSession().table(view)

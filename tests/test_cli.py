@@ -20,6 +20,7 @@ def test_unknown_job_is_refused(capsys):
 
 
 def test_session_settings_are_added_and_overrides_win():
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
     from marquee.session import SETTINGS, configure
@@ -28,4 +29,7 @@ def test_session_settings_are_added_and_overrides_win():
     options = builder._options
     assert options["spark.sql.shuffle.partitions"] == "7"
     assert options["spark.sql.session.timeZone"] == "Europe/Paris"
-    assert all(options[k] == v for k, v in SETTINGS.items() if k != "spark.sql.session.timeZone")
+    given = dict(SparkConf().getAll())  # what this process was started with stays
+    assert all(k in given if k not in options else options[k] == v for k, v in SETTINGS.items() if k != "spark.sql.session.timeZone")
+    kept = configure(SparkSession.Builder().config("spark.sql.files.maxPartitionBytes", "64m"))
+    assert kept._options["spark.sql.files.maxPartitionBytes"] == "64m"
