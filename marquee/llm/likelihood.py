@@ -95,7 +95,7 @@ def score_texts(documents: DataFrame, train: Column, pieces: list[str], scores:
             yield pa.RecordBatch.from_arrays([batch["hash"], batch["n"], batch["c"], pa.array(score)], ["hash", "n", "c", "score"])
 
     weighed = scratch.keep(counts.mapInArrow(weigh, "hash long, n long, c long, score double"))
-    frequent = weighed.orderBy(F.desc("n"), "hash").limit(MAX_BROADCAST_WORDS).toPandas().sort_values("hash")
+    frequent = weighed.orderBy(F.desc("n"), "hash").limit(MAX_BROADCAST_WORDS).select("hash", "c", "score").toArrow().sort_by("hash")
     shared = spark.sparkContext.broadcast([frequent[c].to_numpy() for c in ("hash", "c", "score")])
 
     def look_up(batches):
