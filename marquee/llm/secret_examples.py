@@ -21,7 +21,8 @@ OTHERS = (
 def labelled_findings(spark: SparkSession, each: int = 60) -> DataFrame:
     """``text``, ``path`` and ``label`` (1: a secret), ``each`` rows for every context."""
     forms = [(form, label) for label, group in ((1, SECRETS), (0, OTHERS)) for form in group]
-    rows = spark.range(each).crossJoin(F.broadcast(spark.createDataFrame(forms, "form string, label int")))
+    kinds = F.array(*(F.struct(F.lit(form).alias("form"), F.lit(label).alias("label")) for form, label in forms))
+    rows = spark.range(each * len(forms)).select("id", F.get(kinds, (F.col("id") % len(forms)).cast("int")).alias("kind")).select("id", "kind.*")
     seed = F.concat("form", F.col("id").cast("string"))
     hexes = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("b")), 256))
     mixed = F.regexp_replace(F.concat(F.base64(F.unhex(hexes)), F.base64(F.unhex(F.reverse(hexes)))), "[+/=]", "")
