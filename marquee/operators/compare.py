@@ -11,6 +11,8 @@ row per title with its row count, and the pair count is the sum of the products.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,39 +79,33 @@ def platform_pairs(platforms: DataFrame) -> DataFrame:
     return a.join(b, F.col("left_id") < F.col("right_id"))
 
 
-def shared_titles(listings: DataFrame) -> DataFrame:
-    """``title``: non-NULL titles listed on at least two platforms."""
-    per_title = listings.where(F.col("title").isNotNull()).groupBy("title").agg(
-        F.count_distinct("platform").alias("n_platforms")
-    )
-    return per_title.where(F.col("n_platforms") >= 2).select("title")
-
-
 def common_titles_all_pairs(listings: DataFrame, platforms: DataFrame, **split) -> DataFrame:
     """Every title-matched row pair for every unordered pair of different platforms.
 
-    Rows of titles found on one platform only are dropped first, by a join with the shared
-    titles. Each remaining row is then tagged with the platform pairs it can take part in — as the
-    left member or as the right member — and the two sides join on (title, pair), so no task ever
-    forms the pairs of a title within one platform.
+    Each row is tagged with the platform pairs it can take part in, as the left member or as the
+    right one, and the two sides join on (title, pair), so no task ever forms the pairs of a title
+    within one platform. Rows are counted once per (platform, title); the hot titles of all pairs follow
+    from that.
     """
     pairs = platform_pairs(platforms)
     rows = with_scan_position(
         listings.where(F.col("title").isNotNull()).select("platform", "title", "show_id", "date_added")
     )
-    # shared_titles has one row per title, so this inner join keeps exactly the rows of shared
-    # titles, with a hot title's rows split over several tasks.
-    rows = split_hot_join(rows, shared_titles(listings), ["title"], right_unique=True, **split)
-    left = rows.join(pairs, rows["platform"] == pairs["left_platform"]).select(
-        "title", "left_platform", "right_platform",
-        F.col("show_id").alias("left_show_id"), F.col("date_added").alias("left_date"), SCAN_POSITION,
-    )
-    right = rows.join(pairs, rows["platform"] == pairs["right_platform"]).select(
-        "title", "left_platform", "right_platform",
-        F.col("show_id").alias("right_show_id"), F.col("date_added").alias("right_date"),
-        F.col(SCAN_POSITION).alias(RIGHT_SCAN_POSITION),
+    counts = title_counts(listings)
+
+    def side(name: str, position: str) -> DataFrame:
+        return tag_platform_pairs(rows, pairs, name).select(
+            "title", "left_platform", "right_platform", F.col("show_id").alias(f"{name}_show_id"),
+            F.col("date_added").alias(f"{name}_date"), F.col(SCAN_POSITION).alias(position),
+        )
+
+    joined = split_hot_join(
+        side("left", SCAN_POSITION),
+        side("right", RIGHT_SCAN_POSITION),
+        ["title", "left_platform", "right_platform"],
+        counts=(tag_platform_pairs(counts, pairs, "left"), tag_platform_pairs(counts, pairs, "right")),
+        **split,
     )
-    joined = split_hot_join(left, right, ["title", "left_platform", "right_platform"], **split)
     return joined.select(
         "left_platform", "right_platform", "title", "left_show_id", "right_show_id", "left_date", "right_date"
     )
@@ -154,10 +150,10 @@ def tag_platform_pairs(rows: DataFrame, pairs: DataFrame, side: str) -> DataFram
     platforms minus one pairs, and equi-joining the two tagged sides on (key, pair) pairs rows of
     different platforms only."""
     member = pairs.select("left_platform", "right_platform", F.col(f"{side}_platform").alias("platform"))
-    return rows.join(member, "platform")
+    return rows.join(F.broadcast(member), "platform")  # a few rows per platform
 
 
-def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
+def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame, **split) -> DataFrame:
     """Works two platforms share although their titles differ in case, spacing, Unicode form,
     punctuation or a quote cut off by the naive load.
 
@@ -174,7 +170,8 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
       the other title's part before its first comma; a weaker signal, since several titles can
       share a prefix.
 
-    Matching works on distinct titles, so a title repeated on many rows costs one row.
+    Matching works on distinct titles, so a title repeated on many rows costs one row. A beginning
+    that very many titles share is split over several tasks.
     """
     from marquee.functions.text import fold_unicode, head_before_comma, is_cut_off, match_key, repaired_title
     from marquee.sources.storage import new_run_dir
@@ -203,45 +200,44 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame) -> DataFrame:
         F.when(~F.col("cut"), match_key(head_before_comma(F.col("ft")))).alias("head_key"),
         F.when(F.col("cut"), match_key(F.substring("ft", 2, 1 << 30))).alias("cut_key"),
     )
-    # Eight join branches read the keys: write them once to a table in the shared folder, so the
-    # folding runs once and the branches read a short lineage.
+    # Both sides of the join read the keys several times: write them once to a table in the shared
+    # folder, so the folding runs once.
     keys_path = f"{new_run_dir(listings.sparkSession, 'fuzzy_common_titles')}/keys"
     keyed.write.parquet(keys_path)
     keyed = listings.sparkSession.read.schema(keyed.schema).parquet(keys_path)
     pairs = platform_pairs(platforms)
 
-    def side(name: str, df: DataFrame, key: str) -> DataFrame:
-        tagged = tag_platform_pairs(df.where(F.col(key).isNotNull() & (F.col(key) != "")), pairs, name)
-        return tagged.select(
-            "left_platform", "right_platform", F.col(key).alias("key"),
+    # Equal cut titles match by themselves, whatever they are rebuilt to.
+    cut = keyed.where("cut").select("platform", "title", "n", "cut", F.concat(F.lit('"'), "title").alias("key")).distinct()
+    plain = keyed.where("not cut")
+
+    def keys_of(df: DataFrame, key: str, compared: str) -> DataFrame:
+        return df.select("platform", "title", "n", "cut", F.col(key).alias("key"), F.lit(compared).alias("compared"))
+
+    def side(name: str) -> DataFrame:
+        """Every key of a title with what it is compared as: ``whole``, or the beginning of a title
+        that was cut off on the left or on the right."""
+        other = "right" if name == "left" else "left"
+        parts = [
+            keys_of(keyed, "full_key", "whole"), keys_of(cut, "key", "whole"), keys_of(keyed, "cut_key", name),
+            keys_of(plain, "full_key", other), keys_of(plain, "head_key", other),
+        ]
+        rows = reduce(DataFrame.unionByName, parts).where("key <> ''")
+        return tag_platform_pairs(rows, pairs, name).select(
+            "left_platform", "right_platform", "compared", "key",
             F.col("title").alias(f"{name}_title"), F.col("n").alias(f"{name}_rows"), F.col("cut").alias(f"{name}_cut"),
         )
 
-    def plain_keys(name: str) -> DataFrame:
-        plain = keyed.where(~F.col("cut"))
-        return side(name, plain, "full_key").unionByName(side(name, plain, "head_key"))
-
-    on = ["left_platform", "right_platform", "key"]
-    # Equal cut titles match by themselves, whatever they are rebuilt to.
-    cut = keyed.where("cut").select("platform", "title", "n", "cut", F.concat(F.lit('"'), "title").alias("full_key")).distinct()
-    whole = keyed.select(cut.columns).unionByName(cut)
-    same = side("left", whole, "full_key").join(side("right", whole, "full_key"), on)
+    candidates = split_hot_join(side("left"), side("right"), ["left_platform", "right_platform", "compared", "key"], **split)
     strength = (
-        F.when(F.col("left_title") == F.col("right_title"), 1)
+        F.when(F.col("compared") != "whole", 4)
+        .when(F.col("left_title") == F.col("right_title"), 1)
         .when(F.col("left_cut") | F.col("right_cut"), 3)
         .otherwise(2)
     )
-    same = same.withColumn("strength", strength)
-    prefix = (
-        side("left", keyed, "cut_key").join(plain_keys("right"), on)
-        .unionByName(plain_keys("left").join(side("right", keyed, "cut_key"), on))
-        .withColumn("strength", F.lit(4))
-    )
+    candidates = candidates.withColumn("strength", strength)
     names = F.array(*[F.lit(m) for m in ("exact", "normalized", "cut_off", "cut_off_prefix")])
     columns = ["left_platform", "right_platform", "left_title", "right_title"]
-    candidates = same.select(*columns, "strength", "left_rows", "right_rows").unionByName(
-        prefix.select(*columns, "strength", "left_rows", "right_rows")
-    )
     best = candidates.groupBy(*columns).agg(
         F.min(F.struct("strength", "left_rows", "right_rows")).alias("best")
     )

@@ -4,12 +4,12 @@ Lookups are answered against a match index built once from the catalog: one row
 (platform, kind, key) with the number of matching rows and the 20 smallest distinct show ids,
 the most the console shows. Requests then join the index on their key, so a popular title costs
 one index row instead of one pair per matching catalog row. The 20 show ids per key come from a
-``row_number`` window over distinct ids, which Spark limits per task before the shuffle.
+``dense_rank`` window, which Spark limits per task before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.shares import pct_half_up
@@ -21,6 +21,7 @@ from marquee.operators.skew import split_hot_join
 from marquee.schema import TV_SHOW
 
 SHOWN_IDS = 20
+INDEX_KEY = ["platform", "kind", "key"]
 _INT_SHAPE = r"^[+-]?[0-9]+\z"
 
 
@@ -42,12 +43,9 @@ def lookup_key(kind: Column, term: Column) -> Column:
     return F.when(kind == "title", term).when(kind == "director", term).when(kind == "year", year)
 
 
-def match_index(listings: DataFrame) -> DataFrame:
-    """``platform, kind, key, n_matches, show_ids`` over titles, release years and directors.
-
-    ``n_matches`` counts catalog rows, repeated rows included; a director credited twice in one
-    row counts that row once.
-    """
+def _catalog_keys(listings: DataFrame) -> DataFrame:
+    """``platform, kind, key, show_id``: what each catalog row can be found by. A director credited
+    twice in one row counts that row once."""
     keyed = listings.select(
         "platform",
         "show_id",
@@ -59,26 +57,36 @@ def match_index(listings: DataFrame) -> DataFrame:
             )
         ).alias("k"),
     ).select("platform", "show_id", F.col("k.kind").alias("kind"), F.explode("k.keys").alias("key"))
-    keyed = keyed.where(F.col("key").isNotNull())
-    group = ["platform", "kind", "key"]
-    sizes = keyed.groupBy(*group).agg(F.count("*").alias("n_matches"))
-    ids = keyed.where(F.col("show_id").isNotNull()).select(*group, "show_id").distinct()
-    first_ids = rank_within(ids.withColumn("one", F.lit(0)), group, SHOWN_IDS, value="show_id", score="one")
-    shown = first_ids.groupBy(*group).agg(F.array_sort(F.collect_list("show_id")).alias("show_ids"))
-    return sizes.join(shown, group, "left")
+    return keyed.where(F.col("key").isNotNull())
+
+
+def match_counts(listings: DataFrame) -> DataFrame:
+    """``platform, kind, key, n_matches``: catalog rows, repeated rows included, for each title, release
+    year and director."""
+    return _catalog_keys(listings).groupBy(*INDEX_KEY).agg(F.count("*").alias("n_matches"))
+
+
+def match_index(listings: DataFrame) -> DataFrame:
+    """``match_counts`` with ``show_ids``, the 20 smallest different show ids of each key."""
+    ids = _catalog_keys(listings).where(F.col("show_id").isNotNull())
+    ids = ids.withColumn("rank", F.dense_rank().over(Window.partitionBy(*INDEX_KEY).orderBy("show_id")))
+    shown = ids.where(F.col("rank") <= SHOWN_IDS).groupBy(*INDEX_KEY).agg(F.array_sort(F.collect_set("show_id")).alias("show_ids"))
+    return match_counts(listings).join(shown, INDEX_KEY, "left")
 
 
 def lookup_answers(
     requests: DataFrame, platforms: DataFrame, listings: DataFrame | None = None, index: DataFrame | None = None, **split
 ) -> DataFrame:
     """``request_id, platform_id, kind, term, platform, n_matches, show_ids`` for every distinct
-    request, against the catalog or a match index built from it earlier."""
+    request, against the catalog or a match index built from it earlier. With ``match_counts`` as the
+    index there are no ``show_ids``."""
     asked = with_platform(distinct_requests(requests), platforms).select(
         "request_id", "platform_id", "kind", "term", "platform", lookup_key(F.col("kind"), F.col("term")).alias("key")
     )
     if index is None:
         index = match_index(listings)
-    joined = split_hot_join(asked, index, ["platform", "kind", "key"], how="left", **split)
+    joined = split_hot_join(asked, index, INDEX_KEY, how="left", right_unique=True, **split)
+    shown = [F.coalesce("show_ids", F.array().cast("array<string>")).alias("show_ids")] if "show_ids" in index.columns else []
     return joined.select(
         "request_id",
         "platform_id",
@@ -86,7 +94,7 @@ def lookup_answers(
         "term",
         "platform",
         F.coalesce("n_matches", F.lit(0).cast("long")).alias("n_matches"),
-        F.coalesce("show_ids", F.array().cast("array<string>")).alias("show_ids"),
+        *shown,
     )
 
 
@@ -101,15 +109,14 @@ def share_answers(requests: DataFrame, platforms: DataFrame, listings: DataFrame
     """``request_id, pct``: the share of a platform's rows of the asked type released in the
     asked year with a title, rounded half up; NULL for an unknown platform, a NULL year or a type
     with no rows."""
-    yearly = yearly_release_counts(listings)
-    dens = yearly.groupBy("platform", "type").agg(F.sum("n").alias("den"))
-    nums = yearly.where(F.col("release_year").isNotNull()).select(
-        "platform", "type", F.col("release_year").alias("year"), F.col("n_titles").alias("num")
-    )
     asked = with_platform(requests, platforms).select(
         "request_id", "platform", F.col("content_type").alias("type"), "year"
     )
-    joined = asked.join(dens, ["platform", "type"], "left").join(nums, ["platform", "type", "year"], "left")
+    yearly = yearly_release_counts(listings).join(asked.select("type").distinct(), "type", "left_semi")
+    titles = F.collect_list(F.when(F.col("release_year").isNotNull(), F.struct("release_year", "n_titles")))
+    shares = yearly.groupBy("platform", "type").agg(F.sum("n").alias("den"), F.map_from_entries(titles).alias("titles"))
+    joined = split_hot_join(asked, shares, ["platform", "type"], how="left", right_unique=True)
+    joined = joined.withColumn("num", F.try_element_at("titles", F.col("year")))
     pct = pct_half_up(F.coalesce("num", F.lit(0).cast("long")), F.col("den"))
     return joined.select("request_id", F.when(F.col("year").isNotNull(), pct).alias("pct"))
 
@@ -130,7 +137,7 @@ def forecast_answers(
     """``request_id, pct``: the fitted TV-show share at the asked year."""
     shares = forecast.yearly_shares(listings, [TV_SHOW], years).drop("type")
     asked = with_platform(requests, platforms).select("request_id", "platform", "year")
-    joined = asked.join(shares, "platform", "left")
+    joined = asked.join(F.broadcast(shares), "platform", "left")  # one row per platform
     return joined.select("request_id", forecast.fitted_pct(years, F.col("year").cast("double")).alias("pct"))
 
 

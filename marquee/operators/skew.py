@@ -1,35 +1,33 @@
 """An equi-join (inner or left) that splits hot keys across tasks.
 
 A single title can hold a large share of a catalog's rows. A plain shuffle join sends every row
-of that key to one task, which then builds the whole key group. Here keys are counted first (a
-partial aggregation, so the shuffle carries one row per key and task), the hottest keys with at
-least ``hot_rows`` rows on a side are taken — at most ``max_hot_keys`` of them, so the table
-broadcast to every task has a fixed size bound — and each hot key's rows on its larger side are
-spread over ``ceil(rows / rows_per_split)`` splits by a deterministic hash. The other side's
-rows of that key are copied into each split. Every other key, including hot keys past ``max_hot_keys``, takes an
-ordinary shuffle join, so the result is exact either way.
-
-The salt is a hash of the row's own values, so a task retried after a lost executor computes the
-same splits. Where identical copies of a row can be many (stored catalogs hold repeated rows),
-the caller first adds ``with_scan_position`` right after the scan: the position of a row in its
-file split is fixed, so copies spread over splits and retries still agree.
+of that key to one task, which then builds all its pairs. Here the rows of each key are counted
+first (a partial aggregation, so the shuffle carries one row per key and task). With P shuffle
+partitions, a key is hot when it holds more than 1/P of the rows of a side or of all pairs. Fewer
+than P keys can exceed each of these shares, so the table of hot keys, which is found by a query of
+its own and broadcast to every task, has fewer than 3 P rows at any size of the data.
+
+The pairs of a hot key form a grid: its left rows are dealt out to the grid's rows and copied
+along them, its right rows to the columns. The grid has so many cells that each holds about 1/P of
+all pairs or less. Every other key takes an ordinary shuffle join, so the result is exact.
+
+A row's place in the grid is a hash of its own values, so a task retried after a lost executor
+computes the same one. Where identical copies of a row can be many (stored catalogs hold repeated
+rows), the caller first adds ``with_scan_position`` right after the scan: the position of a row in
+its file split is fixed, so copies spread over the grid and retries still agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 200_000
-ROWS_PER_SPLIT = 100_000
-MAX_SPLITS = 4096
-MAX_HOT_KEYS = 1000
-
-_SPLITS = "__splits"
+_DOWN = "__down"
+_ACROSS = "__across"
 _SALT = "__salt"
-_SALT_LEFT = "__salt_left"
 SCAN_POSITION = "__scan_position"
 
 
@@ -39,90 +37,80 @@ def with_scan_position(df: DataFrame) -> DataFrame:
     return df.withColumn(SCAN_POSITION, F.monotonically_increasing_id())
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = HOT_ROWS,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_splits: int = MAX_SPLITS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    other: DataFrame | None = None,
-) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows on ``df`` (or on ``other``), with the number of
-    splits each gets and ``__salt_left``: whether ``df``'s side is the larger one and gets
-    salted. At most ``max_hot_keys`` rows, the hottest first."""
-    def heavy(side: DataFrame, name: str) -> DataFrame:
-        counts = side.groupBy(*keys).agg(F.count("*").alias(name))
-        return counts.where(F.col(name) >= int(hot_rows))
-
-    table = heavy(df, "__left_rows")
-    if other is not None:
-        table = table.join(heavy(other, "__right_rows"), list(keys), "full_outer")
+def _any_null(keys: Sequence[str]) -> Column:
+    return reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+
+
+def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``n``, the rows of each; rows with a NULL key are left out."""
+    return df.where(~_any_null(keys)).groupBy(*keys).agg(F.count("*").alias("n"))
+
+
+def hot_keys(left: DataFrame, right: DataFrame | None, keys: Sequence[str], parts: int, split_right: bool = True) -> DataFrame:
+    """The keys with more than 1/``parts`` of the rows of a side or of all pairs, and the grid of each:
+    ``__down`` (groups of left rows) and ``__across`` (groups of right rows, 1 without ``split_right``).
+
+    ``left`` and ``right`` hold the keys and their row counts ``n``; without ``right`` only left rows
+    count.
+    """
+    counts = left.select(*keys, F.col("n").cast("double").alias("a"))
+    if right is None:
+        counts = counts.withColumn("b", F.lit(0.0))
     else:
-        table = table.withColumn("__right_rows", F.lit(0).cast("long"))
-    left_n = F.coalesce(F.col("__left_rows"), F.lit(0))
-    right_n = F.coalesce(F.col("__right_rows"), F.lit(0))
-    biggest = F.greatest(left_n, right_n)
-    splits = F.least(F.lit(int(max_splits)), F.ceil(biggest / F.lit(int(rows_per_split)))).cast("int")
-    return (
-        table.orderBy(biggest.desc())
-        .limit(int(max_hot_keys))
-        .select(*keys, splits.alias(_SPLITS), (left_n >= right_n).alias(_SALT_LEFT))
-    )
+        right = right.select(*keys, F.col("n").cast("double").alias("b"))
+        counts = counts.join(right, list(keys), "full_outer").fillna(0, ["a", "b"])
+    sizes = F.col("a"), F.col("b"), F.col("a") * F.col("b")
+    total = counts.agg(F.array(*map(F.sum, sizes))).scalar()
+    share = F.greatest(*(F.try_divide(size, total[i]) for i, size in enumerate(sizes)))
+    hot = counts.withColumn("cells", F.ceil(share * parts)).where("cells > 1")
+    down = F.col("cells")
+    if split_right:
+        square = F.ceil(F.sqrt(F.try_divide(down * F.col("a"), F.col("b"))))  # NULL without right rows
+        down = F.least(down, F.greatest(F.coalesce(square, down), F.lit(1)))
+    hot = hot.withColumn(_DOWN, down.cast("int"))
+    return hot.select(*keys, _DOWN, F.ceil(F.col("cells") / F.col(_DOWN)).cast("int").alias(_ACROSS))
 
 
 def split_hot_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    hot_rows: int = HOT_ROWS,
-    rows_per_split: int = ROWS_PER_SPLIT,
-    max_splits: int = MAX_SPLITS,
-    max_hot_keys: int = MAX_HOT_KEYS,
     how: str = "inner",
     right_unique: bool = False,
+    counts: tuple[DataFrame, DataFrame] | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` with hot keys split over several tasks.
 
-    One join on (keys, salt): a cold key has salt 0 on both sides; for a hot key the larger side
-    gets a salt below the key's split count and the other side's rows are copied once per salt.
-    A left join only salts the left side (copying left rows would repeat their NULL matches), so
-    there only left-hot keys are split; so does ``right_unique``, for a right side with one row
-    per key, which can never be the hot side. Left rows with a NULL key match nothing; they are spread by
-    their hash so that they never pile up on one task, and a left join keeps them. Output
-    columns: the keys, the other left columns, the other right columns.
+    ``right_unique`` says that the right side has one row per key, which saves counting it.
+    ``counts`` are the row counts of both sides where the caller has them (see ``key_counts``), and
+    ``parts`` replaces the session's number of shuffle partitions. A left join only deals out
+    left rows, since copies of them would repeat their NULL matches. Left rows with a NULL key match
+    nothing; a left join keeps them, spread by their hash so that they never pile up on one task.
+    Output columns: the keys, the other left columns, the other right columns.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
     keys = list(keys)
-    other = right if how == "inner" and not right_unique else None
-    hot = F.broadcast(hot_keys(left, keys, hot_rows, rows_per_split, max_splits, max_hot_keys, other))
-    left_cols = [c for c in left.columns if c not in keys]
-    right_cols = [c for c in right.columns if c not in keys]
-
-    def salts(df: DataFrame, salted_here, spread_nulls: bool):
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        one = F.when(F.col(_SPLITS).isNotNull() & salted_here, F.pmod(row_hash, F.col(_SPLITS)))
-        if spread_nulls:
-            one = one.when(any_null, F.pmod(row_hash, F.lit(int(max_splits))))
-        one = one.otherwise(F.lit(0)).cast("int")
-        copies = F.sequence(F.lit(0), F.col(_SPLITS) - 1)
-        return F.explode(F.when(F.col(_SPLITS).isNotNull() & ~salted_here, copies).otherwise(F.array(one)))
-
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    salted_left = (
-        left.join(hot, keys, "left").withColumn(_SALT, salts(left, F.col(_SALT_LEFT), True)).drop(_SPLITS, _SALT_LEFT)
-    )
-    salted_right = (
-        right.where(not_null)
-        .join(hot, keys, "left")
-        .withColumn(_SALT, salts(right, ~F.col(_SALT_LEFT), False))
-        .drop(_SPLITS, _SALT_LEFT)
-    )
-    joined = salted_left.join(salted_right, keys + [_SALT], how)
-    return joined.select(*keys, *left_cols, *right_cols)
+    parts = parts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split_right = how == "inner" and not right_unique
+    left_counts, right_counts = counts or (key_counts(left, keys), None if right_unique else key_counts(right, keys))
+    found = hot_keys(left_counts, right_counts, keys, parts, split_right).toArrow()
+    output = [*keys, *(c for c in [*left.columns, *right.columns] if c not in keys)]
+    if how == "inner" and not found.num_rows:
+        return left.join(right, keys).select(output)
+    hot = F.broadcast(left.sparkSession.createDataFrame(found))
+
+    down, across = F.col(_DOWN), F.col(_ACROSS)
+    row_hash = F.xxhash64(*left.columns)
+    along = F.transform(F.sequence(F.lit(0), across - 1), lambda j: (F.pmod(row_hash, down) * across + j).cast("int"))
+    column = F.pmod(F.xxhash64(*right.columns), across) if split_right else F.lit(0)
+    below = F.transform(F.sequence(F.lit(0), down - 1), lambda i: (i * across + column).cast("int"))
+    cold = F.array(F.lit(0))
+    left_salts = F.when(down.isNotNull(), along).when(_any_null(keys), F.array(F.pmod(row_hash, F.lit(parts)).cast("int")))
+    left = left if how == "left" else left.where(~_any_null(keys))
+    salted_left = left.join(hot, keys, "left").withColumn(_SALT, F.explode(left_salts.otherwise(cold)))
+    salted_right = right.where(~_any_null(keys)).join(hot, keys, "left")
+    salted_right = salted_right.withColumn(_SALT, F.explode(F.when(down.isNotNull(), below).otherwise(cold)))
+    joined = salted_left.drop(_DOWN, _ACROSS).join(salted_right.drop(_DOWN, _ACROSS), [*keys, _SALT], how)
+    return joined.select(output)

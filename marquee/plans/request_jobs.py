@@ -46,7 +46,8 @@ FROM a GROUP BY platform_id, kind
 def lookup_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookups that found nothing, per typed platform number and kind."""
     t = Tables(spark, tables_dir)
-    return requests.lookup_miss_report(requests.lookup_answers(t.search_requests, t.platforms, t.listings))
+    counts = requests.match_counts(t.listings)
+    return requests.lookup_miss_report(requests.lookup_answers(t.search_requests, t.platforms, index=counts))
 
 
 SHARE_REQUEST_ANSWERS_SQL = """

@@ -36,9 +36,9 @@ def test_partition_scan_reads_one_partition(spark, sf_dir):
     assert "PartitionFilters: [isnotnull(type" in p and "(type#" in p and "= TV Show)" in p
 
 
-def test_hot_key_table_is_broadcast_with_a_bound(spark, sf_dir):
-    p = plan(catalog_jobs.common_titles(spark, sf_dir))
-    assert "TakeOrderedAndProject(limit=1000" in p and "BroadcastExchange" in p
+def test_pairs_of_all_platforms_scan_the_listings_once_a_side(spark, sf_dir):
+    p = plan(catalog_jobs.common_titles_all_pairs(spark, sf_dir))
+    assert p.count("FileScan parquet") <= 6  # listings and the platform pairs, for each side
 
 
 @pytest.mark.parametrize(
