@@ -7,7 +7,8 @@ handled together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 
@@ -15,6 +16,9 @@ from marquee.llm.text_arrays import mix, powers
 
 #: The mark that a vocabulary puts before the first piece of a word.
 WORD_START = "▁"
+#: Up to this length of the words both directions of a recursion share their edges; those of longer ones
+#: take more memory than they are worth.
+MAX_KEPT_LENGTH = 64
 _PRIME = int(powers(2)[1])
 _INVERSE = pow(_PRIME, -1, 1 << 64)
 
@@ -69,11 +73,11 @@ class Lattice:
             codes = np.frombuffer("".join(marked[i] for i in at).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(at), n)
             yield at, codes, _hashes(codes)
 
-    def _forward(self, codes: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+    def _forward(self, codes: np.ndarray, edges: Callable[[int], Iterable[tuple]]) -> np.ndarray:
         forward = np.full((codes.shape[1] + 1, len(codes)), -np.inf)
         forward[0] = 0
         for end in range(1, codes.shape[1] + 1):
-            for start, rows, _, score in self._edges(codes, prefix, end):
+            for start, rows, _, score in edges(end):
                 forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + score)
         return forward
 
@@ -81,7 +85,7 @@ class Lattice:
         """The natural log of each word's probability, summed over its segmentations."""
         out = np.zeros(len(words))
         for at, codes, prefix in self._by_length(words):
-            out[at] = self._forward(codes, prefix)[-1]
+            out[at] = self._forward(codes, lambda end: self._edges(codes, prefix, end))[-1]
         return out
 
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -89,11 +93,14 @@ class Lattice:
         that of bytes in unknown code points. Pieces are in the order given to the constructor."""
         out = np.zeros(len(self.hashes) + 1)
         for at, codes, prefix in self._by_length(words):
-            forward, weight = self._forward(codes, prefix), counts[at]
+            edges = lambda end: list(self._edges(codes, prefix, end))
+            if codes.shape[1] <= MAX_KEPT_LENGTH:
+                edges = cache(edges)
+            forward, weight = self._forward(codes, edges), counts[at]
             backward = np.full_like(forward, -np.inf)
             backward[-1] = 0
             for end in range(codes.shape[1], 0, -1):
-                for start, rows, place, score in self._edges(codes, prefix, end):
+                for start, rows, place, score in edges(end):
                     ahead = score + backward[end, rows]
                     backward[start, rows] = np.logaddexp(backward[start, rows], ahead)
                     share = weight[rows] * np.exp(forward[start, rows] + ahead - forward[-1, rows])
