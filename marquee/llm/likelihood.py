@@ -37,6 +37,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["hash", "word", "n", "c"])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 16, size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches: the lattice is faster with many words of one length at once."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows or sum(b.nbytes for b in held) >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def fit_pieces(counts: DataFrame, ends: int, pieces: list[str], scores: np.ndarray, rounds: int = 2) -> tuple[Lattice, float]:
     """A lattice for ``pieces`` and the log probability of the end mark.
 
@@ -57,7 +69,7 @@ def fit_pieces(counts: DataFrame, ends: int, pieces: list[str], scores: np.ndarr
 
         def expect(batches, shared=shared):
             total = 0
-            for batch in batches:
+            for batch in _gathered(batches):
                 total = total + shared.value.expected_counts(batch["word"].to_pylist(), batch["c"].to_numpy())
             if not isinstance(total, int):
                 some = np.flatnonzero(total)
@@ -90,7 +102,7 @@ def score_texts(documents: DataFrame, train: Column, pieces: list[str], scores:
     shared_lattice = spark.sparkContext.broadcast(lattice)
 
     def weigh(batches):
-        for batch in batches:
+        for batch in _gathered(batches):
             score = shared_lattice.value.log_probabilities(batch["word"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["hash"], batch["n"], batch["c"], pa.array(score)], ["hash", "n", "c", "score"])
 
