@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 SECRETS = (
     'token = "{hex40}"', "password={hex18}", "AKIA{upper16}", "api_key: {mixed32}", "secret {mixed40}", 'auth_token="{hex32}"',
     "export KEY={mixed24}", "ghp_{mixed36}", "passwd: {mixed16}", "Bearer {mixed40}",
+    "AWS_SECRET_ACCESS_KEY={mixed40}", '{"access_token":"{hex32}"}', "https://www.example.com/cb?token={mixed24}",
 )
 #: Contexts that a scanner reports by mistake.
 OTHERS = (
     "commit {hex40}", "sha256 {hex32}{hex32}", "card {digits16}", "id {hex8}-{digits4}-{digits4}-{hex12}", "/usr/share/files/report-{digits8}.txt",
     "order {digits18}", "https://www.example.com/pages/{digits8}", "checksum={hex32}", "first.last{digits2}@mail.example.com", "example-test-file-{digits4}",
     "{digits16}", "phone-list-update-{digits8}",
+    "oauth{digits1}_client_token=none", '{"order_id":"{digits16}"}', "https://www.example.com/cb?page={digits12}",
 )
 
 

@@ -1,8 +1,9 @@
 """Credentials in texts: candidates by form, false positives removed by a random forest.
 
-A candidate is a long run of letters, digits and signs that holds a digit. The forest decides by its
-length, how often the kind of character changes, how much of it dictionary words cover, the path of the
-text and the words around it. All of it runs in DataFrame expressions and Spark ML.
+A candidate is a long run of letters, digits and signs that holds a digit; a word without spaces, such
+as minified JSON, can hold many. The forest decides by its length, how often the kind of character
+changes, how much of it dictionary words cover, the path of the text and what stands around it. All of
+it runs in DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -13,9 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word that may hold a credential, and the part of it that may be one.
+#: A word that may hold a credential, and what it is read as: signs between, then a run that may be one.
+#: Signs of equality belong to a run as its padding, not where a value follows them.
 LONG_WORD = r"^(?=.*[0-9]).{12,}$"
-VALUE = r"([A-Za-z0-9+/_.@-]{12,}={0,2})"
+PIECE = r"""([^A-Za-z0-9+/_.@-]*+)([A-Za-z0-9+/_.@-]++(?:={1,2}(?!=|['"]?[A-Za-z0-9+/_.@-]))?)"""
+CANDIDATE = r"^(?=.*[0-9])[^=]{12,}"
+#: Characters before a candidate that are looked at.
+LEAD = 80
 #: Words that names, paths and placeholders are made of.
 DICTIONARY = (
     "access", "account", "api", "auth", "com", "data", "demo", "doc", "example", "file", "first", "home", "http", "image", "key", "last", "list",
@@ -23,7 +28,7 @@ DICTIONARY = (
 )
 NAMES = r"(?i)(pass(word|wd)?|token|secret|key|auth|bearer|credential)"
 CHECKSUMS = r"(?i)(commit|sha|md5|checksum|digest|hash|revision)"
-FEATURES = ("length", "changes", "digits", "upper", "coverage", "slashes", "dots", "documentation", "named", "checksum", "assigned")
+FEATURES = ("length", "changes", "digits", "upper", "coverage", "slashes", "dots", "documentation", "named", "checksum", "assigned", "name")
 
 
 def candidates(texts: DataFrame, path: Column, *keep: str) -> DataFrame:
@@ -34,8 +39,15 @@ def candidates(texts: DataFrame, path: Column, *keep: str) -> DataFrame:
     found = words.select(*keep, "path", F.explode(F.transform(places, lambda i: F.struct(
         i.alias("word"), F.get("words", i).alias("own"), F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("before"), F.get("words", i + 1).alias("behind")
     ))).alias("c")).select(*keep, "path", "c.*")
-    found = found.withColumn("value", F.regexp_extract("own", VALUE, 1)).where("value rlike '[0-9]'")
-    lead = F.concat_ws(" ", "before", F.expr("substring_index(own, value, 1)"))
+    pieces = found.withColumns({"between": F.regexp_extract_all("own", F.lit(PIECE), F.lit(1)), "runs": F.regexp_extract_all("own", F.lit(PIECE), F.lit(2))})
+    places = F.filter(F.sequence(F.lit(0), F.size("runs")), lambda i: F.get("runs", i).rlike(CANDIDATE))
+    found = pieces.select(*keep, "path", "word", "before", "behind", F.explode(F.transform(places, lambda i: F.struct(
+        F.get("runs", i).alias("value"),
+        F.concat(F.when(i == 0, F.concat("before", F.lit(" "))).otherwise(F.get("runs", i - 1)), F.get("between", i)).alias("lead"),
+        F.get("between", i + 1).alias("after"),
+        (i == F.size("runs") - 1).alias("last"),
+    ))).alias("c")).select(*keep, "path", "word", "behind", "c.*")
+    lead = F.right("lead", F.lit(LEAD))
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[a-z]+", "a"), "[A-Z]+", "A")
     length = F.length("value")
     features = {
@@ -48,8 +60,9 @@ def candidates(texts: DataFrame, path: Column, *keep: str) -> DataFrame:
         "dots": F.length(F.regexp_replace("value", "[^.-]", "")),
         "documentation": F.coalesce(F.col("path").rlike("(?i)(doc|test|example)"), F.lit(False)),
         "named": lead.rlike(NAMES),
-        "checksum": F.concat_ws(" ", lead, "behind").rlike(CHECKSUMS),
-        "assigned": lead.rlike("[=:]['\"]?$"),
+        "checksum": F.concat_ws(" ", lead, F.when(F.col("last"), F.col("behind"))).rlike(CHECKSUMS),
+        "assigned": lead.rlike("[=:]['\"]? ?$"),
+        "name": F.coalesce(F.col("after").rlike("^['\"]?[=:]"), F.lit(False)),
     }
     return found.select(*keep, "word", "value", *(f.cast("double").alias(name) for name, f in features.items()))
 
