@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Contexts of real findings; {hex}, {upper}, {mixed} and {digits} stand for random characters.
+#: Contexts of real findings; {hex}, {upper}, {mixed}, {digits}, {letters} and {caps} stand for random characters.
 SECRETS = (
     'token = "{hex40}"', "password={hex18}", "AKIA{upper16}", "api_key: {mixed32}", "secret {mixed40}", 'auth_token="{hex32}"',
     "export KEY={mixed24}", "ghp_{mixed36}", "passwd: {mixed16}", "Bearer {mixed40}",
     "AWS_SECRET_ACCESS_KEY={mixed40}", '{"access_token":"{hex32}"}', "https://www.example.com/cb?token={mixed24}",
+    "password={letters6}{digits1}", "secret: {letters8}", "passphrase={letters7}-{letters5}-{letters6}", 'PASSWORD = "{mixed8}"', "password: {mixed7}!", "AKIA{caps16}",
 )
 #: Contexts that a scanner reports by mistake.
 OTHERS = (
@@ -17,6 +18,8 @@ OTHERS = (
     "order {digits18}", "https://www.example.com/pages/{digits8}", "checksum={hex32}", "first.last{digits2}@mail.example.com", "example-test-file-{digits4}",
     "{digits16}", "phone-list-update-{digits8}",
     "oauth{digits1}_client_token=none", '{"order_id":"{digits16}"}', "https://www.example.com/cb?page={digits12}",
+    "password: required", "token=null", 'secret: "string"', "password=your-password", "tokens: {digits3}", "key={digits2}", "key=lambda", "token: str", "password = config.password",
+    "password: the",
 )
 
 
@@ -28,8 +31,11 @@ def labelled_findings(spark: SparkSession, each: int = 60) -> DataFrame:
     seed = F.concat("form", F.col("id").cast("string"))
     hexes = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("b")), 256))
     mixed = F.regexp_replace(F.concat(F.base64(F.unhex(hexes)), F.base64(F.unhex(F.reverse(hexes)))), "[+/=]", "")
+    letters = F.translate(hexes, "0123456789", "tnrsoilumy")
     text = F.col("form")
-    for name, source in (("hex", hexes), ("mixed", mixed), ("upper", F.upper(mixed)), ("digits", F.translate(hexes, "abcdef", "123456"))):
+    for name, source in (
+        ("hex", hexes), ("mixed", mixed), ("upper", F.upper(mixed)), ("digits", F.translate(hexes, "abcdef", "123456")), ("letters", letters), ("caps", F.upper(letters)),
+    ):
         for size in sorted({int(s.split("}")[0]) for form, _ in forms for s in form.split("{" + name)[1:]}):
             text = F.replace(text, F.lit(f"{{{name}{size}}}"), F.substring(source, 3, size))
     around = [F.element_at(F.array(*map(F.lit, ("the", "of it", "then", "", "les", "over"))), F.pmod(F.hash("form", "id", F.lit(k)), F.lit(6)).cast("int") + 1) for k in (1, 2)]
