@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontaminate import decontaminate
 from marquee.llm.jobs import tokenizer_definition
-from marquee.llm.language import identify_language, train_language_model
+from marquee.llm.language import identify_language, rarity_limit, train_language_model
 from marquee.llm.map_text import in_part
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack
@@ -23,13 +23,22 @@ from marquee.llm.personal_examples import labelled_lines
 from marquee.llm.scratch import Scratch
 from marquee.sources.readers import table_path
 
+#: Probability from which a predicted language replaces the one a document is labelled with.
+SURE = 0.999
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the corpus names; where ``lang`` is null, it becomes
-    the predicted one. Null texts and those without a letter go."""
-    model = train_language_model(docs.where(~in_part("doc_id", 3, 1)))
-    found = identify_language(docs.withColumn("known_lang", F.col("lang")), model).where("lang_pred <> 'und'")
-    return found.withColumn("lang", F.coalesce("known_lang", "lang_pred")).select(docs.columns)
+    """Documents whose text is in a language that the corpus names. Null texts, those without a letter and
+    those of n-grams too rare for any of these languages go. ``lang`` becomes the predicted language where
+    it is null or the prediction is sure."""
+    held_out = in_part("doc_id", 3, 1)
+    model = train_language_model(docs.where(~held_out))
+    limit = rarity_limit(docs.where(held_out), model)
+    found = identify_language(docs.withColumn("known_lang", F.col("lang")), model, rarity=True).where("lang_pred <> 'und'")
+    if limit is not None:
+        found = found.where(F.col("rarity") <= limit)
+    lang = F.when(F.col("known_lang").isNull() | (F.col("score") >= SURE), F.col("lang_pred")).otherwise(F.col("known_lang"))
+    return found.withColumn("lang", lang).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.map_text import with_columns_from_text
-from marquee.llm.text_arrays import ngram_counts
+from marquee.llm.text_arrays import WHITE_SPACE, Block, ngram_counts, words
 
 BUCKETS = 1 << 13
 #: Texts whose n-grams are counted at once: bounds the count matrix.
 ROWS = 256
+#: A text of n n-grams may be rarer by this, divided by n: a few words can be unusual in any language.
+SHORT_TEXT = 15.0
 
 
 class LanguageModel(NamedTuple):
@@ -132,11 +134,25 @@ def train_language_model(examples: DataFrame, per_language: int = 1200) -> Langu
     return LanguageModel(languages, weights, bias, idf, calibrate(scores, y[held]))
 
 
-def identify_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+def without_numbers(block: Block) -> Block:
+    """The block without words that hold a digit: numbers, keys and addresses are in no language."""
+    found = words(block, WHITE_SPACE)
+    digits = np.concatenate(([0], np.cumsum((block.data >= ord("0")) & (block.data <= ord("9")))))
+    numbers = digits[found.end] > digits[found.start]
+    change = np.zeros(len(block.data) + 1, np.int64)
+    change[found.start[numbers]] += 1
+    change[found.end[numbers]] -= 1
+    kept = np.cumsum(change[:-1]) == 0
+    return Block(block.first, block.last, block.data[kept], np.concatenate(([0], np.cumsum(kept)))[block.offsets])
+
+
+def identify_language(documents: DataFrame, model: LanguageModel | None, rarity: bool = False) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score``, the probability of that language.
 
     The language is one of those learned. A null text, a text without a letter and, where the model
-    is None, any text gets ``und`` with a score of 0.
+    is None, any text gets ``und`` with a score of 0. With ``rarity``, words with digits don't count, and
+    there is a column of that name: how rare the n-grams of the text are in the texts learned from, on
+    average; see ``rarity_limit``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -145,15 +161,32 @@ def identify_language(documents: DataFrame, model: LanguageModel | None) -> Data
 
         def predict(block):
             if model is None:
-                return [["und"] * (block.last - block.first), np.zeros(block.last - block.first)]
-            p = model.probabilities(ngram_counts(block, BUCKETS, True)).astype(np.float64)
+                none = np.zeros(block.last - block.first)
+                return [["und"] * len(none), none, none][: 2 + rarity]
+            counts = ngram_counts(without_numbers(block) if rarity else block, BUCKETS, True)
+            p = model.probabilities(counts).astype(np.float64)
             best = p.argmax(axis=1)
-            return [[model.languages[i] for i in best], np.minimum(p[np.arange(len(p)), best], 1.0)]
+            found = [[model.languages[i] for i in best], np.minimum(p[np.arange(len(p)), best], 1.0)]
+            if rarity:
+                found.append((counts @ model.idf - SHORT_TEXT).astype(np.float64) / np.maximum(counts.sum(axis=1), 1))
+            return found
 
         return predict
 
-    found = with_columns_from_text(documents, prepare, "lang_pred string, score double", ROWS)
+    found = with_columns_from_text(documents, prepare, "lang_pred string, score double" + ", rarity double" * rarity, ROWS)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return found.withColumns(
         {"lang_pred": F.when(letters, F.col("lang_pred")).otherwise("und"), "score": F.when(letters, F.col("score")).otherwise(0.0)}
     )
+
+
+def rarity_limit(examples: DataFrame, model: LanguageModel | None) -> float | None:
+    """The ``rarity`` above which a text is in none of the learned languages; null without examples.
+
+    ``examples`` (``text``, ``lang``) are texts of known languages that the model has not seen. The limit
+    is one and a half times their median, in the language where that is highest: far enough for clean
+    texts full of signs and names, and not raised by wrong labels.
+    """
+    known = identify_language(examples.where("lang is not null").select("text", "lang"), model, rarity=True).where("lang_pred <> 'und'")
+    usual = known.groupBy("lang").agg(F.percentile_approx("rarity", 0.5, 1000).alias("rarity")).agg(F.max("rarity")).first()[0]
+    return None if usual is None else 1.5 * usual
