@@ -43,11 +43,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates (sets of five-word shingles, similarity 0.8 or
-    more), and one row of each doc_id. Rows without a doc_id stay."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti")
-    repeated = F.col("doc_id").isNotNull()
-    return rest.where(repeated).dropDuplicates(["doc_id"]).union(rest.where(~repeated)).select(docs.columns)
+    more): that with the smallest doc_id. Rows are told apart by a number of their own, so doc_ids may
+    repeat or be null."""
+    rows = Scratch(spark, "row-numbers").keep(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    kept = rows.select("doc_id", "row_number").join(groups, "row_number").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first.row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,13 @@ def test_language_stage_rejects_unknown_languages_only(spark):
     table = spark.createDataFrame(clean + odd, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()}
     assert found == {i: lang for i, _, lang in clean} | {903: "aa", 904: "bb"}
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    draw = random.Random(6)
+    # Made-up texts.
+    a, b, c, d = (" ".join(f"w{draw.randrange(900)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, b), (None, c), (None, c), (None, d), (4, d), (5, "solo")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, a), (1, b), (None, c), (4, d), (5, "solo")], key=str)
