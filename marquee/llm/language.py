@@ -7,6 +7,7 @@ on examples that the training left out then turns scores into calibrated probabi
 
 from __future__ import annotations
 
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -103,17 +104,20 @@ def calibrate(scores: np.ndarray, y: np.ndarray) -> float:
 def train_language_model(examples: DataFrame, per_language: int = 1200) -> LanguageModel | None:
     """Fit a model on rows with ``text`` and ``lang``; null where there is none to learn from.
 
-    N-gram frequencies come from all examples. The weights are fitted on a sample of about
-    ``per_language`` texts of each language, chosen by a hash of the text; every fifth of them only
-    sets the temperature. There should be no more than a few hundred languages.
+    N-gram frequencies come from all examples. The weights are fitted on ``per_language``
+    different texts of each language, or all it has, the first by a hash of the text; every fifth of them
+    only sets the temperature. There should be no more than a few hundred languages.
     """
     examples = examples.where("text is not null and lang is not null").select("text", "lang")
-    sizes = {r["lang"]: r["n"] for r in examples.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    examples = examples.withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["n"] for r in examples.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return None
     idf = rarity(*document_frequencies(examples, BUCKETS, True))
-    share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, per_language / n))))
-    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    # Somewhat more than needed, as the number below a hash varies; the rest is cut off below.
+    some = per_language + 8 * per_language**0.5 + 8
+    share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, some / n))))
+    sample = examples.where(F.pmod("hash", F.lit(1 << 52)) < share[F.col("lang")] * (1 << 52)).dropDuplicates(["lang", "hash"])
 
     def prepare():
         def features(block):
@@ -123,8 +127,9 @@ def train_language_model(examples: DataFrame, per_language: int = 1200) -> Langu
 
         return features
 
-    rows = with_columns_from_text(sample, prepare, "places binary, weights binary", ROWS).select("lang", "places", "weights").collect()
-    rows.sort(key=lambda r: (r["lang"], bytes(r["places"]), bytes(r["weights"])))
+    rows = with_columns_from_text(sample, prepare, "places binary, weights binary", ROWS).select("lang", "hash", "places", "weights").collect()
+    rows.sort(key=lambda r: (r["lang"], r["hash"] % (1 << 52), r["hash"]))
+    rows = [r for _, own in groupby(rows, key=lambda r: r["lang"]) for r in islice(own, per_language)]
     languages = sorted(sizes)
     x = [(np.frombuffer(r["places"], np.uint16).astype(np.int64), np.frombuffer(r["weights"], np.float32)) for r in rows]
     y = np.array([languages.index(r["lang"]) for r in rows])
