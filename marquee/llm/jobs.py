@@ -14,9 +14,12 @@ from marquee.llm.likelihood import score_texts, vocabulary
 from marquee.llm.map_text import in_part
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack
+from marquee.llm.periodic_runs import collapse_runs
 from marquee.llm.personal_data import KINDS, find_personal_data, train_personal_data_model
 from marquee.llm.personal_examples import labelled_lines
 from marquee.llm.quality import score_quality, train_quality_model
+from marquee.llm.ranked_search import ranked_search
+from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.llm.secret_examples import labelled_findings
 from marquee.llm.secrets import find_secrets, train_secret_model
 from marquee.sources.readers import table_path
@@ -96,3 +99,32 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edit-sensitive fingerprints of every document, its edited text and the next document."""
     return edit_fingerprints(_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more that an earlier one has."""
+    found = remove_repeated_passages(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search(_table(spark, tables_dir, "documents", "doc_id", "text"), _table(spark, tables_dir, "benchmark", "item_id", "text"))
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """The number of periodic runs of every document, the one with most repetitions, and digests of all
+    runs and of the collapsed text."""
+    found = collapse_runs(documents.select("doc_id", "text"))
+    more = lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    found = found.withColumn("best", F.aggregate("runs", none, more))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

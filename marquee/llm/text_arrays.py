@@ -179,3 +179,18 @@ def ngram_counts(block: Block, buckets: int, fold_case: bool) -> np.ndarray:
         found.append((row[:last] + ((gram * np.uint32(0x85EBCA6B)) >> shift))[same])
     keys = np.concatenate(found) if found else np.zeros(0, np.int64)
     return np.bincount(keys, minlength=rows * buckets).astype(np.float32).reshape(rows, buckets)
+
+
+def joined_words(block: Block, found: Words, kept: np.ndarray) -> pa.Array:
+    """Each row's kept words, joined by single spaces. Separators must be single bytes."""
+    start, end, row = found.start[kept], found.end[kept], found.row[kept]
+    inside = np.zeros(len(block.data) + 1, np.int8)
+    inside[start] = 1
+    inside[end] -= 1
+    taken = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+    between = end[:-1][row[1:] == row[:-1]]
+    data = block.data.copy()
+    data[between] = ord(" ")
+    taken[between] = True
+    offsets = np.concatenate(([0], np.cumsum(taken)))[block.offsets]
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[taken]))
