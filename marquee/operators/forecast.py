@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.counts import count_if
@@ -106,3 +106,28 @@ def share_forecast_grid(
     return joined.select(
         "platform", "type", "target_year", fitted_pct(years, F.col("target_year").cast("double")).alias("pct")
     )
+
+
+def projection_backtest(listings: DataFrame, lines: DataFrame, content_type: str = TV_SHOW, span: int = 3) -> DataFrame:
+    """``platform, release_year, actual_pct, fitted_pct, fixed_pct``: for each year with rows of the type, its
+    share, what the least-squares line through the ``span`` years before it gives, and what the
+    platform's fixed line gives (NULL without one). Years without rows count as a share of 0.
+
+    The line over a sliding range needs only the range's sum of counts and of count times year; years that
+    are missing add nothing to either. Both sums are whole numbers, so nothing is lost in them.
+    """
+    rows = listings.where(F.col("type") == content_type)
+    yearly = rows.groupBy("platform", "release_year").agg(F.count("*").alias("n"), F.count("title").alias("c"))
+    whole, before = Window.partitionBy("platform"), Window.partitionBy("platform").orderBy("release_year").rangeBetween(-span, -1)
+    yearly = yearly.withColumn("n", F.sum("n").over(whole)).where(F.col("release_year").isNotNull())
+    summed = lambda value: F.coalesce(F.sum(value).over(before), F.lit(0))
+    yearly = yearly.select("platform", "release_year", "n", "c", summed(F.col("c")).alias("s"), summed(F.col("c") * F.col("release_year")).alias("sy"))
+    # With the years t - span .. t - 1 around their mean, t itself lies (span + 1) / 2 above it.
+    above, spread = (span + 1) / 2, span * (span * span - 1) / 12
+    moment = F.col("sy") - F.col("s") * F.col("release_year") + F.col("s") * F.lit(above)
+    fitted = F.col("s") / F.lit(float(span)) + moment * F.lit(above / spread)
+    pct = lambda count: F.lit(100.0) * count / F.col("n")
+    return yearly.join(F.broadcast(lines), "platform", "left").select(
+        "platform", "release_year", pct(F.col("c")).alias("actual_pct"), pct(fitted).alias("fitted_pct"),
+        fixed_pct(F.col("release_year"), F.col("shift"), F.col("divisor")).alias("fixed_pct"),
+    )

@@ -553,3 +553,25 @@ def genre_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per platform, the three genres whose yearly share rose most over its last three release
     years."""
     return genres.genre_trend_by_year(Tables(spark, tables_dir).listings, 3, 3)
+
+
+PROJECTION_BACKTEST_SQL = """
+WITH c AS (
+  SELECT platform, release_year AS y, count(title) AS c, sum(count(*)) OVER (PARTITION BY platform) AS n
+  FROM listings WHERE type = 'TV Show' GROUP BY platform, release_year
+), p AS (SELECT platform, y, 100.0 * c / n AS p FROM c WHERE y IS NOT NULL),
+r AS (
+  SELECT t.platform, t.y, any_value(t.p) AS actual, b.k, coalesce(any_value(q.p), 0) AS q
+  FROM p t CROSS JOIN (VALUES (1), (2), (3)) b(k) LEFT JOIN p q ON q.platform = t.platform AND q.y = t.y - b.k
+  GROUP BY t.platform, t.y, b.k
+)
+SELECT platform, y AS release_year, any_value(actual) AS actual_pct,
+  regr_intercept(q, -k) AS fitted_pct,
+  CASE platform WHEN 'netflix' THEN (y - 2004) / 1.01 WHEN 'hulu' THEN (y + 2016) / 0.306 WHEN 'disney' THEN (y - 2003) / 1.75 END AS fixed_pct
+FROM r GROUP BY platform, y
+"""
+
+
+def projection_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's TV-show share next to what the fixed and the three-year line would have said."""
+    return forecast.projection_backtest(Tables(spark, tables_dir).listings, forecast.fixed_lines(spark))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import quality
-from marquee.plans import ingest
+from marquee.operators import curation, quality
+from marquee.plans import ingest, updates
+from marquee.schema import LISTING_COLUMNS
 from marquee.sources.readers import Tables
-from marquee.sources.storage import new_run_dir
+from marquee.sources.storage import export_json, new_run_dir, read_json, replace_partitions
 
 _NAIVE_FIELDS_SQL = """
 WITH l AS (
@@ -156,3 +157,63 @@ FROM r JOIN d USING (platform) LEFT JOIN s USING (platform)
 def listing_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated rows left in each platform's catalog by appending an export twice."""
     return quality.listing_duplicates(Tables(spark, tables_dir).listings)
+
+
+_CURRENT_FILES_SQL = """
+WITH d AS (
+  SELECT platform, source_file, max(received_at) AS received_at, any_value(TRY_CAST(split_part(source_file, '/', 3) AS DATE)) AS export_date
+  FROM catalog_lines GROUP BY platform, source_file
+), current_files AS (
+  SELECT * FROM d WHERE export_date = (SELECT max(e.export_date) FROM d e WHERE e.platform = d.platform)
+), current_lines AS (
+  SELECT DISTINCT ON (l.source_file, l.line_no) l.*, f.export_date,
+         [CASE WHEN x = '\\N' THEN NULL ELSE x END FOR x IN string_split(regexp_replace(line, '\\r$', ''), ',')] AS f
+  FROM catalog_lines l JOIN current_files f USING (platform, source_file, received_at)
+)
+"""
+
+SCHEDULED_CATALOG_UPDATE_SQL = _CURRENT_FILES_SQL + """
+SELECT p.code AS platform, max(export_date) AS export_date, count(l.line_no) AS n_total,
+  count(*) FILTER (WHERE f[2] = 'TV Show') AS n_tv, count(*) FILTER (WHERE f[2] = 'Movie') AS n_movie
+FROM platforms p LEFT JOIN current_lines l ON l.platform = p.code GROUP BY p.code
+"""
+
+
+def scheduled_catalog_update(spark: SparkSession, tables_dir: str, target: str | None = None, up_to: str | None = None) -> DataFrame:
+    """Take in new deliveries, bring each stored catalog to its latest export and export the comparison.
+
+    Scheduled runs name the same ``target``. It holds the catalogs, the deliveries taken in and, in
+    ``export``, the returned rows as JSON Lines. ``up_to`` leaves later deliveries to later runs.
+    """
+    t = Tables(spark, tables_dir)
+    target = target or new_run_dir(spark, "scheduled_catalog_update")
+    update = updates.catalog_updates(spark, target)
+    update.take_in(t.catalog_lines, up_to)
+    overview = updates.catalog_overview(update, t.platforms)
+    export_json(overview.coalesce(1), f"{target}/export")  # a row for each platform
+    return read_json(spark, f"{target}/export", overview.schema)
+
+
+CURRENT_GENRE_COUNTS_SQL = _CURRENT_FILES_SQL + "SELECT platform, f[11] AS genre, count(f[11]) AS n FROM current_lines GROUP BY platform, f[11]"
+
+
+def current_genre_counts(spark: SparkSession, tables_dir: str, target: str | None = None, up_to: str | None = None) -> DataFrame:
+    """Genre counts of each platform's latest export, kept current from new deliveries alone."""
+    update = updates.genre_updates(spark, target or new_run_dir(spark, "current_genre_counts"))
+    update.take_in(Tables(spark, tables_dir).catalog_lines, up_to)
+    return updates.genre_counts(update)
+
+
+def catalog_curated(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """A clean catalog from each platform's latest export; lines that can't be read go to a table of their own."""
+    lines = Tables(spark, tables_dir).catalog_lines
+    curated, _ = updates.store_curated(lines, target or new_run_dir(spark, "catalog_curated"))
+    return curated.select(LISTING_COLUMNS)
+
+
+def catalog_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """From which export to which each show was carried, and with which details, stored for each platform."""
+    history = curation.catalog_history(Tables(spark, tables_dir).catalog_lines)
+    path = f"{target or new_run_dir(spark, 'catalog_history')}/history"
+    replace_partitions(history, path, "platform")
+    return spark.read.schema(history.schema).parquet(path).select(history.columns)

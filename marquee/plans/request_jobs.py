@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import forecast, requests
+from marquee.operators import forecast, requests, suggestions
 from marquee.sources.readers import Tables
 from marquee.sources.storage import new_run_dir
 
@@ -124,3 +124,9 @@ FROM search_requests GROUP BY 1, 2, 3
 def daily_search_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lookups per UTC day, typed platform number and kind."""
     return requests.daily_search_counts(Tables(spark, tables_dir).search_requests)
+
+
+def missed_lookup_help(spark: SparkSession, tables_dir: str, max_distance: int = 1) -> DataFrame:
+    """For every title or director not found: who else has it, and what was probably meant."""
+    t = Tables(spark, tables_dir)
+    return suggestions.missed_lookup_help(t.search_requests, t.platforms, t.listings, max_distance)
