@@ -17,14 +17,11 @@ the steps, as their table is bucketed by chunk.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from marquee.llm.chunks import in_chunks
 from marquee.llm.scratch import Scratch
 from marquee.llm.text_arrays import WHITE_SPACE, blocks, joined_words, mix, powers, words
 
@@ -59,17 +56,6 @@ def unpacked_in_order(data: bytes) -> np.ndarray:
     return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
-def _number_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunk = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for block in blocks(batch["text"], CHUNK_BYTES):
-            part = batch.slice(block.first, block.last - block.first)
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(np.full(len(part), chunk)), pa.array(np.arange(len(part)))], ["doc_id", "text", "chunk", "row"]
-            )
-            chunk += 1
-
-
 class Chunk:
     """The words of a chunk's texts, these in the order of the corpus, and the hashes of its windows."""
 
@@ -222,8 +208,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "repeated-passages")
-    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = scratch.keep_by(rows.mapInArrow(_number_chunks, "doc_id long, text string, chunk long, row long"), "chunk")
+    texts = scratch.keep_by(in_chunks(documents, CHUNK_BYTES), "chunk")
     n_chunks = texts.select("chunk").distinct().count()
     n_ranges = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_chunks // CHUNKS_IN_A_RANGE))
 
