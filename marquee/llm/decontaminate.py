@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.map_text import with_columns_from_text
+from marquee.llm.map_text import set_apart, with_columns_from_text
 from marquee.llm.scratch import Scratch
 from marquee.llm.text_arrays import NOT_ALPHANUMERIC, Block, powers, words
 
@@ -143,8 +143,9 @@ def without_passages(text: str, passages: str) -> Column:
 def decontaminate(documents: DataFrame, benchmark: DataFrame, cut: bool = False, window: int = 13) -> DataFrame:
     """``documents`` without the contaminated ones or, with ``cut``, all of them with every found
     passage cut out. Other rows and columns stay as they are."""
-    found = find_passages(documents, benchmark, window)
-    if not cut:
-        return found.where("not contaminated").select(documents.columns)
-    kept = F.when(F.size("passages") > 0, without_passages("text", "passages")).otherwise(F.col("text"))
-    return found.withColumn("text", kept).select(documents.columns)
+    texts, restored = set_apart(documents, "text")
+    found = find_passages(texts, benchmark, window)
+    if cut:
+        kept = F.when(F.size("passages") > 0, without_passages("text", "passages")).otherwise(F.col("text"))
+        return restored(found.withColumn("text", kept))
+    return restored(found.where("not contaminated"))

@@ -43,3 +43,12 @@ def in_part(column: str, parts: int, part: int):
     from pyspark.sql import functions as F
 
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def set_apart(documents: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``documents`` with every column but those ``used`` under a name that no operator takes, and a function
+    that turns a table derived from it into one with exactly the columns of ``documents``."""
+    apart = {name: name if name in used else f"column {i} set apart" for i, name in enumerate(documents.columns)}
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    rename = lambda table, names: table.select(*(table[quoted(old)].alias(new) for old, new in names))
+    return rename(documents, apart.items()), lambda table: rename(table, [(new, old) for old, new in apart.items()])
