@@ -53,6 +53,11 @@ class TableVersions:
         """The parts that a table has."""
         return sorted(part for table, part in self._last_commit()[1] if table == name)
 
+    def folder(self, name: str) -> str | None:
+        """Where a table without parts is stored; None if it isn't."""
+        folder = self._last_commit()[1].get((name, None))
+        return folder and f"{self.root}/{folder}"
+
     def read(self, name: str, schema: T.StructType | str, parts: list[str] | None = None) -> DataFrame:
         """A table as of the last commit, or only some parts of it; empty if it was never stored."""
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
