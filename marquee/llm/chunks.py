@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,15 @@ from pyspark.sql import types as T
 from marquee.llm.text_arrays import blocks
 
 
-def in_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
+Batches = Iterator[pa.RecordBatch]
+
+
+def in_chunks(documents: DataFrame, chunk_bytes: int, more: Callable[[Batches], Batches] | None = None, fields: str = "") -> DataFrame:
     """``doc_id`` (long) and ``text`` (null: empty) with ``chunk``, the number of a group of neighbouring rows
-    with about so many bytes of text, and ``row``, the row's place in it."""
+    with about so many bytes of text, and ``row``, the row's place in it. ``more`` adds the columns ``fields``
+    (DDL) in the same pass, which takes half the Python processes of a pass of its own."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Batches) -> Batches:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for block in blocks(batch["text"], chunk_bytes):
@@ -28,7 +32,8 @@ def in_chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
                 chunk += 1
 
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(number, "doc_id long, text string, chunk long, row long")
+    schema = "doc_id long, text string, chunk long, row long"
+    return rows.mapInArrow((lambda batches: more(number(batches))) if more else number, f"{schema}, {fields}" if fields else schema)
 
 
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:

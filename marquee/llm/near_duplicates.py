@@ -40,7 +40,7 @@ BLOCK_DOCUMENTS = 1000
 #: Rows of a block and bits of a shingle's hash fit in one 64-bit key, which sorts fast.
 SET_ROWS, _HASH_BITS = 1000, 54
 #: Bytes of text that are kept together, and shingles that are ranked at once.
-CHUNK_BYTES, RANKED = 4 << 20, 1 << 18
+CHUNK_BYTES, RANKED = 4 << 20, 1 << 16
 
 
 def shingle_sets(block, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,9 +204,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     without a doc_id are kept, with a null component_id.
     """
     scratch = Scratch(documents.sparkSession, "near-duplicates")
-    texts = in_chunks(documents, CHUNK_BYTES)
     added = "n_shingles long, key1 long, key2 long, bands array<long>"
-    rows = scratch.keep_by(texts.mapInArrow(_sketch(shingle_words), f"doc_id long, text string, chunk long, row long, {added}"), "chunk")
+    rows = scratch.keep_by(in_chunks(documents, CHUNK_BYTES, _sketch(shingle_words), added), "chunk")
     sketches = rows.select("doc_id", "n_shingles", "key1", "key2")
     sets = rows.where("doc_id is not null and n_shingles > 0")
     classes = sets.groupBy("key1", "key2", "n_shingles").agg(F.min(F.struct("doc_id", "chunk", "row")).alias("first"), F.first("bands").alias("bands"))
