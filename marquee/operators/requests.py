@@ -115,7 +115,7 @@ def share_answers(requests: DataFrame, platforms: DataFrame, listings: DataFrame
     yearly = yearly_release_counts(listings).join(asked.select("type").distinct(), "type", "left_semi")
     titles = F.collect_list(F.when(F.col("release_year").isNotNull(), F.struct("release_year", "n_titles")))
     shares = yearly.groupBy("platform", "type").agg(F.sum("n").alias("den"), F.map_from_entries(titles).alias("titles"))
-    joined = split_hot_join(asked, shares, ["platform", "type"], how="left", right_unique=True)
+    joined = asked.join(shares, ["platform", "type"], "left")  # a row for each platform and asked type
     joined = joined.withColumn("num", F.try_element_at("titles", F.col("year")))
     pct = pct_half_up(F.coalesce("num", F.lit(0).cast("long")), F.col("den"))
     return joined.select("request_id", F.when(F.col("year").isNotNull(), pct).alias("pct"))

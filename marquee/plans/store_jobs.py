@@ -7,12 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import compare, counts, genres, search
-from marquee.plans.catalog_jobs import DEFAULT_OTHER_PLATFORM, DEFAULT_PLATFORM, DEFAULT_YEAR
+from marquee.operators import compare, counts, genres, search, summary
+from marquee.plans.catalog_jobs import DEFAULT_OTHER_PLATFORM, DEFAULT_PLATFORM, DEFAULT_YEAR, HOT_TITLE
 from marquee.schema import MOVIE, TV_SHOW
 from marquee.sources import partitioned
 from marquee.sources.readers import Tables
 from marquee.sources.storage import export_json, new_run_dir, publish_view, read_json, save_catalog, unique_name
+from marquee.sources.titles import TitleStore
+from marquee.sources.versions import TableVersions
 
 
 def _store(spark: SparkSession, rows: DataFrame, job: str) -> str:
@@ -36,9 +38,10 @@ def catalog_partitioned_store(spark: SparkSession, tables_dir: str) -> DataFrame
 PARTITION_SCAN_SQL = "SELECT count(*) AS n FROM listings WHERE platform = 'netflix' AND type = 'TV Show'"
 
 
-def partition_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Netflix rows of the 'TV Show' partition of the type-partitioned catalog."""
-    name = _store(spark, Tables(spark, tables_dir).listings, "partition_scan")
+def partition_scan(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Netflix rows of the 'TV Show' partition of the type-partitioned catalog ``table``; without one, the
+    catalog is stored first."""
+    name = table or _store(spark, Tables(spark, tables_dir).listings, "partition_scan")
     return partitioned.count_partition(spark, name, DEFAULT_PLATFORM, TV_SHOW)
 
 
@@ -48,10 +51,10 @@ FROM listings WHERE platform = 'netflix'
 """
 
 
-def list_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partitions of netflix's type-partitioned catalog table."""
+def list_partitions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Partitions of netflix's type-partitioned catalog ``table``; without one, it is stored first."""
     rows = search.platform_rows(Tables(spark, tables_dir).listings, DEFAULT_PLATFORM)
-    return partitioned.list_partitions(spark, _store(spark, rows, "list_partitions"))
+    return partitioned.list_partitions(spark, table or _store(spark, rows, "list_partitions"))
 
 
 TYPE_COUNT_EXPORT_SQL = "SELECT count(*) AS n FROM listings WHERE platform = 'netflix' AND type = 'TV Show'"
@@ -145,3 +148,31 @@ def lasting_genre_view(spark: SparkSession, tables_dir: str, view: str = "common
     save_catalog(search.platform_rows(t.listings, platform), table, f"{new_run_dir(spark, 'lasting_genre_view')}/catalog")
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT listed_in AS genre, count(listed_in) AS n FROM {table} GROUP BY listed_in")
     return spark.newSession().table(view)
+
+
+TITLE_LOOKUP_STORE_SQL = "SELECT * FROM listings WHERE title = 'Harbor of Quiet Engines'"
+
+
+def title_lookup_store(spark: SparkSession, tables_dir: str, target: str | None = None, title: str = HOT_TITLE) -> DataFrame:
+    """Store all catalogs for lookups by title, and look one up on every platform."""
+    store = TitleStore(spark, target or new_run_dir(spark, "title_lookup_store"))
+    store.replace(Tables(spark, tables_dir).listings)
+    return store.lookup(title)
+
+
+STORED_COUNT_SUMMARY_SQL = """
+SELECT CASE grouping(type) * 8 + grouping(release_year) * 4 + grouping(date_added) * 2 + grouping(listed_in)
+         WHEN 15 THEN 'platform' WHEN 7 THEN 'type' WHEN 3 THEN 'type_year' WHEN 5 THEN 'type_added' ELSE 'genre' END AS level,
+  platform, type, release_year, date_added, listed_in AS genre, count(*) AS n_rows, count(title) AS n_titles
+FROM listings
+GROUP BY GROUPING SETS ((platform), (platform, type), (platform, type, release_year), (platform, type, date_added), (platform, listed_in))
+"""
+
+
+def stored_count_summary(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store the counts from which the console's count, share and genre questions are answered
+    (``operators.summary.StoredCounts``), replacing earlier ones."""
+    counted = summary.count_summary(Tables(spark, tables_dir).listings)
+    stored = TableVersions(spark, target or new_run_dir(spark, "stored_count_summary"))
+    stored.commit({("counts", None): stored.write(counted, in_parts=False)})
+    return stored.read("counts", counted.schema)

@@ -35,10 +35,12 @@ class TableVersions:
         last = commits.join(F.broadcast(commits.agg(F.max("number").alias("number"))), "number", "left_semi").collect()  # one row for each table and platform
         return max((r.number for r in last), default=0), {(r.name, r.part): r.folder for r in last}
 
-    def write(self, rows: DataFrame, in_parts: bool = True) -> str:
-        """Store rows in a new folder, which no table refers to yet, and return its name."""
+    def write(self, rows: DataFrame, in_parts: bool = True, **options: str) -> str:
+        """Store rows in a new folder, which no table refers to yet, and return its name. ``options`` are those
+        of the Parquet writer."""
         folder = f"data/{uuid4().hex}"
-        writer = rows.write.partitionBy(self.part_column) if in_parts else rows.write
+        writer = rows.write.options(**options)
+        writer = writer.partitionBy(self.part_column) if in_parts else writer
         writer.parquet(f"{self.root}/{folder}")
         return folder
 
