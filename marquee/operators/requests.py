@@ -160,3 +160,31 @@ def daily_search_counts(requests: DataFrame) -> DataFrame:
         .groupBy(utc_date(F.col("asked_at")).alias("day"), "platform_id", "kind")
         .agg(F.count("*").alias("n"))
     )
+
+
+def title_search_days(requests: DataFrame, platforms: DataFrame) -> DataFrame:
+    """``platform_id, term, day`` of each title search on a known platform; other requests keep only their day."""
+    known = platforms.select("platform_id", F.lit(True).alias("known")).distinct()
+    counts = F.col("known") & (F.col("kind") == "title")
+    return requests.join(F.broadcast(known), "platform_id", "left").select(
+        F.when(counts, F.col("platform_id")).alias("platform_id"), F.when(counts, F.col("term")).alias("term"), utc_date(F.col("asked_at")).alias("day")
+    )
+
+
+def rising_searches(daily: DataFrame, k: int = 3, week: int = 7, settled_after: int = 30) -> DataFrame:
+    """``platform_id, day, rank, term, n, n_before, settled``: on each day the ``k`` terms searched most more often
+    in the week up to that day (``n``) than in the week before (``n_before``).
+
+    ``daily`` has the searches ``n`` of each platform, term and day; rows without a platform only tell that time
+    went on. Days end with the last one there. A day is settled once ``settled_after`` days have followed.
+    """
+    last = daily.agg(F.max("day").alias("last"))
+    # Each day's searches count in the weeks of the days after it, so only days that can have a rise are looked at.
+    shifted = daily.where(F.col("platform_id").isNotNull()).withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(2 * week - 1))))
+    of_week = lambda inside: F.coalesce(F.sum(F.when(inside, F.col("n"))), F.lit(0).cast("long"))
+    weeks = shifted.groupBy("platform_id", "term", F.date_add("day", F.col("shift")).alias("day")).agg(
+        of_week(F.col("shift") < week).alias("n"), of_week(F.col("shift") >= week).alias("n_before")
+    )
+    rising = weeks.withColumn("more", F.col("n") - F.col("n_before")).where("more > 0").join(F.broadcast(last), F.col("day") <= F.col("last"))
+    ranked = rank_within(rising, ["platform_id", "day"], k, value="term", score="more")
+    return ranked.select("platform_id", "day", "rank", "term", "n", "n_before", (F.datediff("last", "day") > settled_after).alias("settled"))

@@ -58,3 +58,26 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str, target: str | No
     index = spark.read.schema(built.schema).parquet(f"{run}/index")
     sink, checkpoint = (f"{run}/sink", f"{run}/checkpoint") if target is None else _run(spark, "", target)
     return jobs.stream_lookup_answers(spark, _landing(tables_dir, "search_requests"), t.platforms, index, sink, checkpoint)
+
+
+STREAM_RISING_SEARCHES_SQL = """
+WITH q AS (
+  SELECT platform_id, term, CAST(asked_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT request_id) AS c
+  FROM search_requests SEMI JOIN platforms USING (platform_id) WHERE kind = 'title' GROUP BY ALL
+), days AS (
+  SELECT platform_id, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day, last
+  FROM (SELECT platform_id, min(day) AS first FROM q GROUP BY platform_id), (SELECT CAST(max(asked_at) AT TIME ZONE 'UTC' AS DATE) AS last FROM search_requests)
+), w AS (
+  SELECT d.platform_id, d.day, d.last, q.term, coalesce(sum(c) FILTER (WHERE q.day > d.day - 7), 0) AS n, coalesce(sum(c) FILTER (WHERE q.day <= d.day - 7), 0) AS n_before
+  FROM days d JOIN q ON q.platform_id = d.platform_id AND q.day BETWEEN d.day - 13 AND d.day GROUP BY ALL
+)
+SELECT platform_id, day, CAST(row_number() OVER (PARTITION BY platform_id, day ORDER BY n - n_before DESC, term) AS INTEGER) AS rank,
+  term, n, n_before, day < last - 30 AS settled
+FROM w WHERE n > n_before QUALIFY rank <= 3
+"""
+
+
+def stream_rising_searches(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Titles searched more in the past week than in the week before, day by day, while lookups stream in."""
+    sink, checkpoint = _run(spark, "stream_rising_searches", target)
+    return jobs.stream_rising_searches(spark, _landing(tables_dir, "search_requests"), Tables(spark, tables_dir).platforms, sink, checkpoint)

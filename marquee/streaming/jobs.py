@@ -133,3 +133,29 @@ def stream_lookup_answers(
 
     run_until_caught_up(unique.writeStream.outputMode("append").foreachBatch(answer), checkpoint)
     return read_batches(spark, sink, _ANSWERS).drop("batch")
+
+
+_RISING = "platform_id int, day date, rank int, term string, n long, n_before long, settled boolean"
+
+
+def stream_rising_searches(
+    spark: SparkSession, landing: str, platforms: DataFrame, sink: str, checkpoint: str, name_glob=None, max_files_per_trigger=None
+) -> DataFrame:
+    """The titles that are searched more in the past week than in the week before, for every day.
+
+    The state holds the request ids seen and the searches of each day, with no watermark: a request logged late
+    counts in its own day, and the days it bears on are ranked anew with that batch.
+    """
+    logged = stream_folder(spark, landing, SEARCH_REQUESTS_SCHEMA, name_glob, max_files_per_trigger).dropDuplicates(["request_id"])
+    daily = requests.title_search_days(logged, platforms).groupBy("platform_id", "term", "day").agg(F.count("*").alias("n"))
+    write = batch_writer(sink)
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(requests.rising_searches(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(daily.writeStream.outputMode("complete").foreachBatch(rank), checkpoint)
+    return read_latest_batch(spark, sink, T.StructType.fromDDL(_RISING))
