@@ -1,10 +1,10 @@
-"""Jobs that estimate instead of counting exactly, and the fuzzy title matcher."""
+"""Jobs that estimate instead of counting exactly, and those that match names despite differences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import approx, compare
+from marquee.operators import approx, compare, suggestions
 from marquee.plans.catalog_jobs import DEFAULT_PLATFORM, DEFAULT_YEAR
 from marquee.schema import TV_SHOW
 from marquee.sources.readers import Tables
@@ -58,3 +58,9 @@ def fuzzy_common_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles of the same work on two platforms despite case, spacing, Unicode or cut quotes."""
     t = Tables(spark, tables_dir)
     return compare.fuzzy_common_titles(t.listings, t.platforms)
+
+
+def missed_lookup_help(spark: SparkSession, tables_dir: str, max_distance: int = 1) -> DataFrame:
+    """For every title or director not found: who else has it, and what was probably meant."""
+    t = Tables(spark, tables_dir)
+    return suggestions.missed_lookup_help(t.search_requests, t.platforms, t.listings, max_distance)
