@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.map_text import set_apart, with_columns_from_text
 from marquee.llm.scratch import Scratch
-from marquee.llm.text_arrays import NOT_ALPHANUMERIC, Block, powers, words
+from marquee.llm.text_arrays import NOT_ALPHANUMERIC, Block, blocks, powers, words
 
 #: Characters of benchmark text that are broadcast at once.
 MAX_BROADCAST_CHARS = 16_000_000
@@ -32,25 +32,37 @@ def normalised(text: bytes) -> list[bytes]:
 
 
 class WindowSet:
-    """The windows of some benchmark items, by length and hash, with the items that hold them."""
+    """The windows of some benchmark items, by length and hash. Each is kept as its place in the items' text."""
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
-        held: dict[bytes, set[str]] = defaultdict(set)
-        for item, text in items:
-            found = normalised((text or "").encode())
-            for i in range(max(1, len(found) - window + 1) if found else 0):
-                held[b" ".join(found[i : i + window])].update([] if item is None else [item])
-        self.items = {k: sorted(v) for k, v in held.items()}
-        by_length = defaultdict(list)
-        texts = list(self.items)
-        joined = "\n".join(t.decode() for t in texts).encode()
-        ends = np.cumsum([len(t) + 1 for t in texts]) if texts else np.zeros(0, np.int64)
-        if texts:
-            found = words(Block(0, len(texts), np.frombuffer(joined + b"\n", np.uint8), np.concatenate(([0], ends))), NOT_ALPHANUMERIC)
-            first = np.searchsorted(found.row, np.arange(len(texts) + 1))
-            for i in range(len(texts)):
-                by_length[int(first[i + 1] - first[i])].append(window_hashes(found.hash[first[i] : first[i + 1]], int(first[i + 1] - first[i]))[0])
-        self.hashes = {length: np.unique(np.array(h, np.uint64)) for length, h in by_length.items()}
+        self.ids, self.text = [item for item, _ in items], "".join(text or "" for _, text in items).encode()
+        found, at = defaultdict(list), 0
+        for block in blocks(pa.array([text for _, text in items], pa.large_string())):
+            held = words(block, NOT_ALPHANUMERIC)
+            first = np.searchsorted(held.row, np.arange(len(block.offsets)))
+            sizes = np.minimum(np.diff(first), window)
+            for length in np.unique(sizes[sizes > 0]).tolist():
+                hashes = window_hashes(held.hash, length)
+                inside = held.row[: len(hashes)] == held.row[length - 1 :]
+                places = np.flatnonzero(inside & (sizes[held.row[: len(hashes)]] == length))
+                found[length].append((hashes[places], held.start[places] + at, held.end[places + length - 1] + at, held.row[places] + block.first))
+            at += len(block.data)
+        self.windows = {}
+        for length, parts in found.items():
+            hashes, *where = (np.concatenate(column) for column in zip(*parts))
+            order = np.argsort(hashes)
+            self.windows[length] = hashes[order], *(column[order] for column in where)
+        self.known: dict[tuple[int, int], dict[bytes, set[str]]] = {}
+
+    def items(self, length: int, place: int) -> dict[bytes, set[str]]:
+        """The windows that share the hash at ``place``, the first of its kind, with the items that hold them."""
+        if (length, place) not in self.known:
+            hashes, start, end, item = self.windows[length]
+            held = self.known[length, place] = defaultdict(set)
+            for i in range(place, int(np.searchsorted(hashes, hashes[place], "right"))):
+                name = self.ids[item[i]]
+                held[b" ".join(normalised(self.text[start[i] : end[i]]))].update([] if name is None else [name])
+        return self.known[length, place]
 
     def find(self, block: Block) -> list:
         """For each row: its number of words, its hit passages and the items found there."""
@@ -58,17 +70,18 @@ class WindowSet:
         found = words(block, NOT_ALPHANUMERIC)
         first = np.searchsorted(found.row, np.arange(rows + 1))
         inside, items = np.zeros(len(found.hash) + 1, np.int64), defaultdict(set)
-        for length, known in self.hashes.items():
+        for length, (known, *_) in self.windows.items():
             if length > len(found.hash):
                 continue
             hashes = window_hashes(found.hash, length)
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             for i in np.flatnonzero((known[place] == hashes) & (found.row[: len(hashes)] == found.row[length - 1 :])):
                 text = b" ".join(normalised(block.data[found.start[i] : found.end[i + length - 1]].tobytes()))
-                if text in self.items:
+                held = self.items(length, int(place[i])).get(text)
+                if held is not None:
                     inside[i] += 1
                     inside[i + length] -= 1
-                    items[int(found.row[i])].update(self.items[text])
+                    items[int(found.row[i])].update(held)
         hit = np.cumsum(inside)[:-1] > 0
         begins, ends = hit.copy(), hit.copy()
         same = found.row[1:] == found.row[:-1]
