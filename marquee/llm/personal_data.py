@@ -9,6 +9,8 @@ without a country code, a card right behind a phone number, addresses with ``(at
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.map_text import with_columns_from_text
-from marquee.llm.tagger import ChainModel, train_chain, viterbi
+from marquee.llm.tagger import ChainModel, decode, train_chain
 from marquee.llm.text_arrays import WHITE_SPACE, Block, words
 
 KINDS = ("email", "ip", "card", "phone")
@@ -132,7 +134,7 @@ class PersonalDataModel(NamedTuple):
         if not len(t.start):
             return np.zeros(0, np.int8)
         emissions = self.chain.emissions(self.features(t)).astype(np.float32)
-        return viterbi(emissions, t.line, np.diff(t.line, append=len(t.start)), self.chain.transitions.astype(np.float32))
+        return decode(emissions, t.line, np.diff(t.line, append=len(t.start)), self.chain.transitions.astype(np.float32))
 
 
 def train_personal_data_model(examples: list[tuple[str, list[tuple[str, str]]]]) -> PersonalDataModel:
@@ -174,12 +176,14 @@ def find_spans(block: Block, model: PersonalDataModel) -> list[list[tuple[int, i
         raw = data[low : block.offsets[row + 1]].tobytes()
         text = raw.decode("utf-8", "replace")
         spans = [(*s, True) for s in pattern_spans(text)]
+        begins, ends = [s[0] for s in spans], [-1, *accumulate((s[1] for s in spans), max)]
+        letters = np.cumsum((data[low : block.offsets[row + 1]] & 0xC0) != 0x80) if row in marked else None
         for start, end, kind in marked.get(row, []):
-            a, value = len(raw[: start - low].decode("utf-8", "replace")), raw[start - low : end - low].decode("utf-8", "replace")
+            a, value = int(letters[start - low]) - 1, raw[start - low : end - low].decode("utf-8", "replace")
             left = value.lstrip(".,;:!?\"'<>")
             a, value = a + len(value) - len(left), left.rstrip(".,;:!?\"'<>")
             b = a + len(value)
-            if value and _PLAUSIBLE[kind](value) and all(b <= s[0] or a >= s[1] for s in spans):
+            if value and _PLAUSIBLE[kind](value) and ends[bisect_left(begins, b)] <= a:
                 spans.append((a, b, kind, False))
         found[row] = sorted(spans, key=lambda s: (s[0], s[2], s[1]))
     return found

@@ -1,7 +1,8 @@
 """A linear-chain conditional random field over numbered features, in numpy batches.
 
 Sequences are token ranges of one feature matrix. All recursions advance every sequence of a batch by
-one token at a time, longest sequences first, so that those that have ended drop out.
+one token at a time, longest sequences first, so that those that have ended drop out. For decoding, long
+sequences are cut into pieces that advance together, which changes nothing in the result.
 """
 
 from __future__ import annotations
@@ -26,6 +27,60 @@ def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, len(lengths) - np.searchsorted(np.sort(lengths), np.arange(longest), "right")
 
 
+def _best_between(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each sequence the score of the best path from each first tag to each last one."""
+    order, going = _by_step(lengths)
+    best = np.full((transitions.shape[0], *transitions.shape[:1], len(starts)), -np.inf)
+    own = np.arange(len(transitions))
+    best[own, own] = emissions[starts[order]].T
+    for step in range(1, len(going)):
+        now = best[:, :, : going[step]]
+        now[:] = (now[:, :, None] + transitions[:, :, None]).max(axis=1) + emissions[starts[order[: going[step]]] + step].T
+    found = np.empty((len(starts), *transitions.shape))
+    found[order] = best.transpose(2, 0, 1)
+    return found
+
+
+def decode(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, piece: int = 512) -> np.ndarray:
+    """The best tag of each token, in about ``piece`` steps however long the sequences are.
+
+    Sequences of more than two pieces are cut. The best paths between all first and last tags of the pieces give the
+    tags at each cut; with these fixed, the pieces are sequences of their own.
+    """
+    count = np.where(lengths > 2 * piece, -(-lengths // piece), 1)
+    if (count == 1).all():
+        return viterbi(emissions, starts, lengths, transitions)
+    line = np.repeat(np.arange(len(starts)), count)
+    number = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+    begin = starts[line] + number * piece
+    size = np.where(number + 1 < count[line], piece, starts[line] + lengths[line] - begin)
+    long = count[line] > 1
+    between = _best_between(emissions, begin[long], size[long], transitions)
+    emissions, at = emissions.copy(), 0
+
+    def fix(token: int, tag: int) -> None:
+        own = emissions[token, tag]
+        emissions[token] = -np.inf
+        emissions[token, tag] = own
+
+    for k in np.flatnonzero(count > 1):
+        best, steps = between[at].max(axis=0), []
+        for own in between[at + 1 : at + count[k]]:
+            entry = best[:, None] + transitions
+            whole = entry.max(axis=0)[:, None] + own
+            steps.append((entry.argmax(axis=0), whole.argmax(axis=0)))
+            best = whole.max(axis=0)
+        last = int(best.argmax())
+        for cut in range(len(steps), 0, -1):
+            before, first = steps[cut - 1]
+            token, tag = starts[k] + cut * piece, int(first[last])
+            last = int(before[tag])
+            fix(token, tag)
+            fix(token - 1, last)
+        at += count[k]
+    return viterbi(emissions, begin, size, transitions)
+
+
 def viterbi(emissions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best tag of each token."""
     order, going = _by_step(lengths)
