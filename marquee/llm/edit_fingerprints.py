@@ -1,6 +1,7 @@
 """Order MinHash fingerprints: document signatures that follow the edit distance.
 
-A text's k-mers are runs of consecutive words. Equal k-mers are numbered by occurrence, so that repeats
+A text's k-mers are runs of consecutive words. Very long words, as in scripts without spaces, count as one word for
+each character. Equal k-mers are numbered by occurrence, so that repeats
 count. All numbered k-mers are hashed once; the leading bits of the hash deal them out to the places
 of the signature, and each place keeps its smallest ones. These are put back into text order and hashed
 together, so that a place agrees between two texts only if they share the k-mers and their order.
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 #: Places of a signature (a power of two), k-mers kept in each, and words in a k-mer.
 PLACES, KEPT, WORDS = 64, 2, 2
 _POSITION_BITS = 31
+#: Characters of the longest word that isn't cut up.
+LONGEST_WORD = 32
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -64,6 +67,8 @@ def signature(text: Column) -> Column:
         ))
 
     words = F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
+    cut = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+    words = F.when(text.rlike(rf"[^ \t\n\x0B\f\r]{{{LONGEST_WORD + 1}}}"), cut).otherwise(words)
     nothing = F.array().cast("array<long>")
     return _let(words, lambda w: F.when(F.size(w) == 0, nothing).otherwise(_let(kmers(w), lambda k: _let(numbered(k), places))))
 
@@ -80,19 +85,19 @@ def fingerprint(signature_: Column) -> Column:
     return F.array_join(F.transform(signature_, lambda x: F.lower(F.hex(x))), "")
 
 
-def with_next(documents: DataFrame, columns: list[str], per_group: int = 500) -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
     """``documents`` with ``next``, a struct of ``columns`` of the row that follows by doc_id; the
     first row follows the last. Rows of one doc_id go by text, those without one come first.
 
-    The ids are cut into ranges of about ``per_group`` rows at actual ids. Each range is ordered by
-    itself; the first row of a range is also sent to the range before it.
+    The ids are cut into about ``ranges`` equal ranges at actual ids, by default four for each shuffle partition.
+    Each range is ordered by itself; the first row of a range is also sent to the range before it.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    count = documents.count()
-    if not count:
+    ranges = ranges or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / ranges for i in range(1, ranges + 1)]
+    lowest, inner = documents.agg(F.min(key), F.percentile_approx(key, shares, 10 * ranges + 10_000)).first()
+    if lowest is None:
         return documents.withColumn("next", F.struct(*columns))
-    shares = [i * per_group / count for i in range(1, -(-count // per_group))]
-    lowest, inner = documents.agg(F.min(key), F.percentile_approx(key, [*shares, 1.0], 10 * len(shares) + 10_000)).first()
     bounds = sorted({lowest, *inner[:-1]})
     width = max(1, int(len(bounds) ** 0.5))
     coarse, fine = F.array(*map(F.lit, bounds[::width])), F.array(*map(F.lit, bounds))
