@@ -1,8 +1,8 @@
 """Chat transcripts as training windows of limited length.
 
-Prefix sums of turn tokens cut each conversation into turn-aligned spans. Every span after the first
-starts with the system turn and the last turns before it again, as far as a history budget allows, and
-only the assistant texts that are new in a window are training targets.
+Prefix sums of turn tokens cut each conversation into stretches of bounded size, and these into turn-aligned
+spans that fill a window. Every span after the first starts with the system turn and the last turns before it
+again, as far as a history budget allows, and only the assistant texts that are new in a window are training targets.
 
 Turns stand between ``<|im_start|>`` and ``<|im_end|>``. Control strings inside texts are escaped:
 every ``<``, any number of ``!``, ``|`` gets one more ``!``, which reading takes off again.
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
+#: Windows that a stretch of a conversation fills; each stretch begins a new window.
+STRETCH = 64
 
 
 def escaped(text: Column) -> Column:
@@ -24,40 +26,70 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<!(!*)\|", r"<$1|")
 
 
+def token_estimate(text: Column) -> Column:
+    """About how many tokens a turn has, rather too many than too few: one for every four letters of a Latin word,
+    one for every other character but the spaces behind words, and those of the template."""
+    return F.length(F.regexp_replace(text, "[A-Za-z]{1,4} *", "a")) + 5
+
+
+def _window_starts(turns: Column, room: Column, first_room: Column) -> Column:
+    """The positions in a stretch of turns at which a new window begins: where the next turn no longer fits."""
+
+    def step(s: Column, turn: Column) -> Column:
+        full = (s["used"] > 0) & (s["used"] + turn["tokens"] > F.when(F.size(s["starts"]) == 1, first_room).otherwise(room))
+        return F.struct(
+            F.when(full, F.concat(s["starts"], F.array(s["at"]))).otherwise(s["starts"]).alias("starts"),
+            (F.when(full, F.lit(0).cast("long")).otherwise(s["used"]) + turn["tokens"]).alias("used"),
+            (s["at"] + 1).alias("at"),
+        )
+
+    start = F.struct(F.array(F.lit(0)).alias("starts"), F.lit(0).cast("long").alias("used"), F.lit(0).alias("at"))
+    return F.aggregate(turns, start, step, lambda s: s["starts"])
+
+
 def format_windows(turns: DataFrame, budget: int = 2048, history: int = 256, tokens: Column | None = None) -> DataFrame:
-    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) as windows of about ``budget`` tokens.
+    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) as windows of at most ``budget`` tokens.
 
-    Returns ``conv_id``; ``window``, in order; ``text``; ``targets``, the ranges of assistant text to learn
+    Returns ``conv_id``; ``window``, a number that rises with their order; ``text``; ``targets``, the ranges of assistant text to learn
     (``start`` and ``length`` in code points); and ``repeated``, the number of turns at its beginning that
-    earlier windows had. ``tokens`` counts the tokens of a turn; by default a quarter of its characters.
+    earlier windows had. ``tokens`` counts the tokens of a turn, one at least; by default they are estimated.
 
-    New turns take half of what the system turn and the history leave, and the turn that crosses
-    this mark stays whole, so that only windows with a longer turn, or system turn, exceed the budget. Turns go by number;
+    Turns stay whole, so a window exceeds the budget only where a single turn and the system turn do. The history
+    is left out where it doesn't fit. Turns go by number;
     those that share one by role and text, and repeated rows stay repeated. A null text or role is empty,
     and turns without a conv_id are one conversation.
     """
-    step = (budget - history) // 2
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
-    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), (tokens if tokens is not None else F.ceil(F.length(text) / 4)).cast("long").alias("tokens"))
+    size = F.greatest(F.coalesce(tokens if tokens is not None else token_estimate(text), F.lit(1)), F.lit(1)).cast("long")
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), size.alias("tokens"))
     whole = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = rows.withColumn("place", F.row_number().over(whole))
     rows = rows.withColumn("formatted", F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"), escaped(F.col("text")), F.lit(END + "\n")))
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     before = Window.partitionBy("conv_id").orderBy("place")
-    rows = rows.withColumns(
-        {
-            "before": F.coalesce(F.sum(F.when(~is_system, F.col("tokens"))).over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "system": F.first(F.when(is_system, F.col("formatted"))).over(before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    rows = rows.withColumn("window", F.floor(F.col("before") / step))
-    rows = rows.withColumn("next", F.lead("window").over(before))
+    system = F.first(F.when(is_system, F.struct("formatted", "tokens"))).over(before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = rows.withColumn("system", system).withColumn("tokens", F.when(is_system, 0).otherwise(F.col("tokens")))
+    rows = rows.withColumn("before", F.sum("tokens").over(before) - F.col("tokens"))
+
+    # A stretch is collected into one row. Its size is bounded by the budget, whatever the length of the conversation.
+    own = F.struct("place", "tokens", "before", "role", "text", "formatted", "system")
+    stretches = rows.groupBy("conv_id", F.floor(F.col("before") / (STRETCH * budget)).alias("stretch")).agg(F.array_sort(F.collect_list(own)).alias("turns"))
+    left = budget - F.coalesce(F.col("turns")[0]["system"]["tokens"], F.lit(0))
+    starts = _window_starts(F.col("turns"), left - history, F.when(F.col("stretch") == 0, left).otherwise(left - history))
+    number = lambda i: F.shiftleft(F.col("stretch"), 32) + F.size(F.filter("starts", lambda x: x <= i)) - 1
+    rows = stretches.withColumn("starts", starts).select("conv_id", F.inline(F.transform("turns", lambda t, i: F.struct(t.alias("t"), number(i).alias("window")))))
+    rows = rows.select("conv_id", "window", "t.*")
+
+    # A turn is repeated in the next window if all turns from it on fit into the history and into that window.
     span = Window.partitionBy("conv_id", "window")
+    rows = rows.withColumn("total", F.sum("tokens").over(span))
+    rows = rows.withColumn("next", F.lead(F.struct("window", "total")).over(before))
     rows = rows.withColumns({"end": F.max(F.col("before") + F.col("tokens")).over(span), "next": F.max("next").over(span)})
-    again = ~is_system & (F.col("next") > F.col("window")) & (F.col("end") - F.col("before") <= history)
+    allowed = F.least(F.lit(history), budget - F.coalesce("system.tokens", F.lit(0)) - F.col("next.total"))
+    again = ~is_system & (F.col("next.window") > F.col("window")) & (F.col("end") - F.col("before") <= allowed)
     own = F.struct(F.col("window").alias("window"), F.lit(False).alias("repeat"))
-    copy = F.struct(F.col("next").alias("window"), F.lit(True).alias("repeat"))
-    placed = rows.select("conv_id", "place", "role", "text", "formatted", "system", is_system.alias("is_system"), F.inline(F.when(again, F.array(own, copy)).otherwise(F.array(own))))
+    copy = F.struct(F.col("next.window").alias("window"), F.lit(True).alias("repeat"))
+    placed = rows.select("conv_id", "place", "role", "text", "formatted", F.col("system.formatted").alias("system"), F.inline(F.when(again, F.array(own, copy)).otherwise(F.array(own))))
 
     inside = Window.partitionBy("conv_id", "window").orderBy("place")
     lead = F.when((F.col("window") > 0), F.coalesce(F.length("system"), F.lit(0))).otherwise(0)
