@@ -67,8 +67,9 @@ def signature(text: Column) -> Column:
         ))
 
     words = F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
-    cut = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
-    words = F.when(text.rlike(rf"[^ \t\n\x0B\f\r]{{{LONGEST_WORD + 1}}}"), cut).otherwise(words)
+    is_long = lambda w: F.length(w) > LONGEST_WORD
+    characters = lambda ws: F.flatten(F.transform(ws, lambda w: F.when(is_long(w), F.split(w, "")).otherwise(F.array(w))))
+    words = _let(words, lambda ws: F.when(F.exists(ws, is_long), characters(ws)).otherwise(ws))
     nothing = F.array().cast("array<long>")
     return _let(words, lambda w: F.when(F.size(w) == 0, nothing).otherwise(_let(kmers(w), lambda k: _let(numbered(k), places))))
 

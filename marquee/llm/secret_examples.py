@@ -11,6 +11,7 @@ SECRETS = (
     "export KEY={mixed24}", "ghp_{mixed36}", "passwd: {mixed16}", "Bearer {mixed40}",
     "AWS_SECRET_ACCESS_KEY={mixed40}", '{"access_token":"{hex32}"}', "https://www.example.com/cb?token={mixed24}",
     "password={letters6}{digits1}", "secret: {letters8}", "passphrase={letters7}-{letters5}-{letters6}", 'PASSWORD = "{mixed8}"', "password: {mixed7}!", "AKIA{caps16}",
+    "postgres://admin:{mixed16}@db.example.com", "mysql://app:{letters8}{digits2}@localhost/shop", "redis://:{hex32}@cache.example.com",
 )
 #: Contexts that a scanner reports by mistake.
 OTHERS = (
@@ -20,7 +21,10 @@ OTHERS = (
     "oauth{digits1}_client_token=none", '{"order_id":"{digits16}"}', "https://www.example.com/cb?page={digits12}",
     "password: required", "token=null", 'secret: "string"', "password=your-password", "tokens: {digits3}", "key={digits2}", "key=lambda", "token: str", "password = config.password",
     "password: the",
+    "getNodeBy{Word}{digits1}AndReturn{Word}{digits1}", "set{Word}For{Word}{digits2}Items", "{Word}{Word}Test{digits1}", "read_{word}_from_{word}_v{digits1}", "http://localhost:{digits4}",
 )
+#: Words that names in code are made of.
+NAME_WORDS = ("element", "value", "order", "customer", "index", "column", "buffer", "window", "request", "response", "matrix", "account", "style", "handler", "stream", "parser")
 
 
 def labelled_findings(spark: SparkSession, each: int = 60) -> DataFrame:
@@ -33,6 +37,12 @@ def labelled_findings(spark: SparkSession, each: int = 60) -> DataFrame:
     mixed = F.regexp_replace(F.concat(F.base64(F.unhex(hexes)), F.base64(F.unhex(F.reverse(hexes)))), "[+/=]", "")
     letters = F.translate(hexes, "0123456789", "tnrsoilumy")
     text = F.col("form")
+    # Names in code: each {word} or {Word} is another word than the one before.
+    names = F.array(*map(F.lit, NAME_WORDS))
+    for turn in range(max(form.lower().count("{word}") for form, _ in forms)):
+        word = F.get(names, F.pmod(F.hash("form", "id", F.lit(turn)), F.lit(len(NAME_WORDS))))
+        own = F.when(F.substring(F.regexp_extract(text, r"\{[Ww]ord\}", 0), 2, 1) == "W", F.initcap(word)).otherwise(word)
+        text = F.regexp_replace(text, F.lit(r"^(.*?)\{[Ww]ord\}"), F.concat(F.lit("$1"), own))
     for name, source in (
         ("hex", hexes), ("mixed", mixed), ("upper", F.upper(mixed)), ("digits", F.translate(hexes, "abcdef", "123456")), ("letters", letters), ("caps", F.upper(letters)),
     ):
