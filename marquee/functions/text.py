@@ -12,14 +12,26 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_unicode(titles: pd.Series) -> pd.Series:
     """NFKC-normalise and case-fold each title; NULL stays NULL."""
     return titles.map(lambda t: unicodedata.normalize("NFKC", t).casefold() if isinstance(t, str) else None)
 
 
+@pandas_udf(StringType())
+def compose(texts: pd.Series) -> pd.Series:
+    """Unicode form NFC, which Spark has no function for."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
+
+
+def composed(text: Column) -> Column:
+    """``compose``, where only texts with characters that can change go to Python."""
+    return F.coalesce(compose(F.when(text.rlike("[^\\x{0}-\\x{2FF}]"), text)), text)
+
+
 def match_key(folded: Column) -> Column:
     """Letters (with their combining marks) and digits of a folded title, separated by single spaces;
     the trimmed title itself when it has none."""

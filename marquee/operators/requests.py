@@ -75,13 +75,13 @@ def match_index(listings: DataFrame) -> DataFrame:
 
 
 def lookup_answers(
-    requests: DataFrame, platforms: DataFrame, listings: DataFrame | None = None, index: DataFrame | None = None, **split
+    requests: DataFrame, platforms: DataFrame, listings: DataFrame | None = None, index: DataFrame | None = None, keep: tuple[str, ...] = (), **split
 ) -> DataFrame:
     """``request_id, platform_id, kind, term, platform, n_matches, show_ids`` for every distinct
     request, against the catalog or a match index built from it earlier. With ``match_counts`` as the
-    index there are no ``show_ids``."""
+    index there are no ``show_ids``. ``keep`` names further columns of the requests to return."""
     asked = with_platform(distinct_requests(requests), platforms).select(
-        "request_id", "platform_id", "kind", "term", "platform", lookup_key(F.col("kind"), F.col("term")).alias("key")
+        "request_id", "platform_id", "kind", "term", "platform", lookup_key(F.col("kind"), F.col("term")).alias("key"), *keep
     )
     if index is None:
         index = match_index(listings)
@@ -95,6 +95,7 @@ def lookup_answers(
         "platform",
         F.coalesce("n_matches", F.lit(0).cast("long")).alias("n_matches"),
         *shown,
+        *keep,
     )
 
 

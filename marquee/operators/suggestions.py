@@ -9,8 +9,6 @@ the keys of a very long title.
 
 from __future__ import annotations
 
-import unicodedata
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from marquee.functions.text import compose
 from marquee.operators.requests import distinct_requests, with_platform
 
 KINDS = ("title", "director")
@@ -26,12 +25,6 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it can be divided by modulo 2^64
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 
 
-@pandas_udf(T.StringType())
-def compose(texts: pd.Series) -> pd.Series:
-    """Unicode form NFC, which Spark has no function for."""
-    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
-
-
 def plain(text: Column) -> Column:
     """A text without outer spaces, its Unicode form and the case of A-Z."""
     return F.translate(F.trim(compose(text)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -1,10 +1,10 @@
-"""Jobs that estimate instead of counting exactly, and those that match names despite differences."""
+"""Jobs that estimate instead of counting exactly, and those that match names and descriptions despite differences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import approx, compare, suggestions
+from marquee.operators import approx, compare, plots, suggestions
 from marquee.plans.catalog_jobs import DEFAULT_PLATFORM, DEFAULT_YEAR
 from marquee.schema import TV_SHOW
 from marquee.sources.readers import Tables
@@ -64,3 +64,24 @@ def missed_lookup_help(spark: SparkSession, tables_dir: str, max_distance: int =
     """For every title or director not found: who else has it, and what was probably meant."""
     t = Tables(spark, tables_dir)
     return suggestions.missed_lookup_help(t.search_requests, t.platforms, t.listings, max_distance)
+
+
+PLOT_SEARCH_SQL = """
+WITH p AS (SELECT DISTINCT platform, show_id, title, description FROM listings WHERE description IS NOT NULL),
+t AS (SELECT *, regexp_extract_all(lower(nfc_normalize(array_to_string(description, chr(10)))), '[\\p{L}\\p{M}\\p{Nd}]+') AS words FROM p),
+f AS (SELECT t.*, q.word, len(list_filter(words, lambda x: x = q.word)) AS held FROM t, (SELECT unnest(['haunted', 'lighthouse', 'storm']) AS word) q),
+c AS (SELECT count(*) AS n, avg(len(words)) AS usual FROM t),
+d AS (SELECT word, count(*) FILTER (WHERE held > 0) AS plots FROM f GROUP BY word),
+s AS (
+  SELECT platform, show_id, title, description,
+         round(sum(ln(1 + (n - plots + 0.5) / (plots + 0.5)) * 2.2 * held / (held + 0.3 + 0.9 * len(words) / usual)), 6) AS score
+  FROM f JOIN d USING (word), c GROUP BY ALL
+)
+SELECT platform, row_number() OVER (PARTITION BY platform ORDER BY score DESC, show_id NULLS LAST, title NULLS LAST) AS rank, show_id, title, score
+FROM s WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def plot_search(spark: SparkSession, tables_dir: str, text: str = "haunted lighthouse storm", k: int = 20) -> DataFrame:
+    """Each platform's titles whose descriptions fit the words of ``text`` best, a page of the console."""
+    return plots.plot_search(Tables(spark, tables_dir).listings, text, k)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import curation, quality
+from marquee.operators import curation, quality, repair
 from marquee.plans import ingest, updates
-from marquee.schema import LISTING_COLUMNS
+from marquee.schema import LISTING_COLUMNS, LISTINGS_SCHEMA
 from marquee.sources.readers import Tables
 from marquee.sources.storage import export_json, new_run_dir, read_json, replace_partitions
+from marquee.sources.versions import TableVersions
 
 _NAIVE_FIELDS_SQL = """
 WITH l AS (
@@ -217,3 +218,29 @@ def catalog_history(spark: SparkSession, tables_dir: str, target: str | None = N
     path = f"{target or new_run_dir(spark, 'catalog_history')}/history"
     replace_partitions(history, path, "platform")
     return spark.read.schema(history.schema).parquet(path).select(history.columns)
+
+
+CATALOG_REPAIR_SQL = """
+WITH r AS (
+  SELECT *, coalesce(title[1] = '"' AND (length(title) - length(replace(title, '"', ''))) % 2 = 1
+                     AND len(director) = 1 AND director[1][-1] = '"', false) AS shifted
+  FROM listings WHERE show_id IS DISTINCT FROM 'show_id'
+)
+SELECT DISTINCT platform, show_id, type, title, director, "cast", country, date_added, release_year, rating, duration, listed_in, description
+FROM r WHERE NOT shifted
+UNION
+SELECT platform, show_id, type, title[2:] || ',' || director[1][:-2], "cast", country, NULL, NULL,
+       CASE WHEN regexp_full_match(rating, '[0-9]+') THEN TRY_CAST(rating AS INTEGER) END, duration, listed_in, description[1], NULL
+FROM r WHERE shifted
+"""
+
+
+def catalog_repair(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Stored catalogs with shifted fields moved back, without header lines and repeated rows, each platform's
+    stored as a table of its own that replaces the one before."""
+    listings = Tables(spark, tables_dir).listings
+    versions = TableVersions(spark, target or new_run_dir(spark, "catalog_repair"))
+    folder = versions.write(repair.repaired_catalog(listings))
+    # A platform of which nothing is left is replaced too, by an empty catalog.
+    versions.commit({("repaired", r.platform): folder for r in listings.select("platform").distinct().collect()})
+    return versions.read("repaired", LISTINGS_SCHEMA)

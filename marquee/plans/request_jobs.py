@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import forecast, requests
+from marquee.operators import forecast, requests, sessions
 from marquee.sources.readers import Tables
 from marquee.sources.storage import new_run_dir
 
@@ -50,6 +50,30 @@ def lookup_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.lookup_miss_report(requests.lookup_answers(t.search_requests, t.platforms, index=counts))
 
 
+LOOKUP_SESSIONS_SQL = _LOOKUP_ANSWERS_CTE + """
+, o AS (
+  SELECT r.username, r.asked_at, r.request_id, a.n_matches = 0 AS missed,
+         r.asked_at - lag(r.asked_at) OVER u > INTERVAL 30 MINUTE AS late
+  FROM a JOIN r USING (request_id) WINDOW u AS (PARTITION BY r.username ORDER BY r.asked_at, r.request_id)
+), s AS (
+  SELECT *, count(*) FILTER (WHERE late) OVER (PARTITION BY username ORDER BY asked_at, request_id) AS session FROM o
+), e AS (
+  SELECT *, bool_or(missed) OVER (PARTITION BY username, session ORDER BY asked_at, request_id) AS after_miss FROM s
+)
+SELECT username, min(asked_at) AS started_at, max(asked_at) AS ended_at, count(*) AS n_lookups,
+       count(*) FILTER (WHERE missed) AS n_missed,
+       CASE WHEN bool_or(missed) THEN bool_or(after_miss AND NOT missed) END AS recovered
+FROM e GROUP BY username, session
+"""
+
+
+def lookup_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's lookups in sessions, and whether a user who found nothing then found something."""
+    t = Tables(spark, tables_dir)
+    answers = requests.lookup_answers(t.search_requests, t.platforms, index=requests.match_counts(t.listings), keep=("username", "asked_at"))
+    return sessions.lookup_sessions(answers)
+
+
 SHARE_REQUEST_ANSWERS_SQL = """
 SELECT s.request_id,
   CASE WHEN s.year IS NOT NULL AND count(l.platform) > 0 THEN
