@@ -42,7 +42,7 @@ def plot_search(listings: DataFrame, text: str, k: int = 20) -> DataFrame:
     for i in range(len(wanted)):
         rarity = F.log(1 + (F.col("n_plots") - F.col(f"plots_{i}") + 0.5) / (F.col(f"plots_{i}") + 0.5))
         score += rarity * 2.2 * F.col(f"held_{i}") / (F.col(f"held_{i}") + 0.3 + 0.9 * F.try_divide(F.col("n_words"), F.col("usual")))
-    found = plots.where(F.greatest(F.lit(0), F.lit(0), *(f"held_{i}" for i in range(len(wanted)))) > 0)
-    scored = found.crossJoin(F.broadcast(corpus)).withColumn("score", F.round(score, 6)).where("score > 0")  # the corpus is one row
+    # The corpus is one row. A filter on the plots alone would move below their shuffle, which then ran twice.
+    scored = plots.crossJoin(F.broadcast(corpus)).withColumn("score", F.round(score, 6)).where("score > 0")
     best = Window.partitionBy("platform").orderBy(F.desc("score"), F.asc_nulls_last("show_id"), F.asc_nulls_last("title"))
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= int(k)).select("platform", "rank", "show_id", "title", "score")
