@@ -88,7 +88,8 @@ def score_texts(documents: DataFrame, train: Column, pieces: list[str], scores:
     lower-cased in A-Z) and one end mark; ``n_known``, those that occur in training; ``train_tokens``,
     the tokens of the training texts; ``base_score``, the log10 probability under word counts with
     one added to each, ``(c + 1) / (tokens + different tokens + 1)``; and ``score``, the log10 probability
-    under the subword lattice. A null or empty text is its end mark alone.
+    under the subword lattice. A null or empty text is its end mark alone. Of a word longer than
+    ``lattice.SECTION`` characters, the segmentations with a boundary after each so many count.
     """
     spark = documents.sparkSession
     scratch = Scratch(spark, "likelihood")
