@@ -11,8 +11,6 @@ row per title with its row count, and the pair count is the sum of the products.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,54 +179,48 @@ def fuzzy_common_titles(listings: DataFrame, platforms: DataFrame, **split) -> D
         "platform", "title", repaired_title(F.col("title"), spill).alias("repaired")
     )
     units = rows.groupBy("platform", "title", "repaired").agg(F.count("*").alias("n"))
-    units = units.withColumn("n", F.sum("n").over(Window.partitionBy("platform", "title")))  # all rebuilt forms
+    of_title = Window.partitionBy("platform", "title")
     # Fold each distinct title once (and each rebuilt title once); keys come from the folded text.
     folded = units.select(
-        "platform", "title", "n", "repaired",
+        "platform", "title",
+        F.sum("n").over(of_title).alias("n"),  # all rebuilt forms
+        (F.row_number().over(of_title.orderBy("repaired")) == 1).alias("first"),
         is_cut_off(F.col("title")).alias("cut"),
         fold_unicode("title").alias("ft"),
         fold_unicode("repaired").alias("fr"),
     )
-    keyed = folded.select(
-        "platform",
-        "title",
-        "n",
-        "cut",
-        F.when(~F.col("cut"), match_key(F.col("ft"))).when(F.col("fr").isNotNull(), match_key(F.col("fr"))).alias(
-            "full_key"
-        ),
-        F.when(~F.col("cut"), match_key(head_before_comma(F.col("ft")))).alias("head_key"),
-        F.when(F.col("cut"), match_key(F.substring("ft", 2, 1 << 30))).alias("cut_key"),
-    )
-    # Both sides of the join read the keys several times: write them once to a table in the shared
+    full_key = F.when(~F.col("cut"), match_key(F.col("ft"))).when(F.col("fr").isNotNull(), match_key(F.col("fr")))
+    own = F.col("cut") & F.col("first")  # what a cut title is compared by, whatever it is rebuilt to
+    # Every key of a title and what it is: the ``whole`` title, what a ``cut`` one shows, or a ``beginning`` it may show.
+    keys = [
+        ("whole", F.col("full_key")),
+        ("whole", F.when(own, F.concat(F.lit('"'), "title"))),
+        ("cut", F.when(own, match_key(F.substring("ft", 2, 1 << 30)))),
+        ("beginning", F.when(~F.col("cut"), F.col("full_key"))),
+        ("beginning", F.when(~F.col("cut"), match_key(head_before_comma(F.col("ft"))))),
+    ]
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys))
+    keyed = folded.withColumn("full_key", full_key).select("platform", "title", "n", "cut", F.inline(kinds)).where("key <> ''")
+    # Both sides of the join and their counts read the keys: write them once to a table in the shared
     # folder, so the folding runs once.
     keys_path = f"{new_run_dir(listings.sparkSession, 'fuzzy_common_titles')}/keys"
     keyed.write.parquet(keys_path)
     keyed = listings.sparkSession.read.schema(keyed.schema).parquet(keys_path)
-    pairs = platform_pairs(platforms)
-
-    # Equal cut titles match by themselves, whatever they are rebuilt to.
-    cut = keyed.where("cut").select("platform", "title", "n", "cut", F.concat(F.lit('"'), "title").alias("key")).distinct()
-    plain = keyed.where("not cut")
+    pairs, match_on = platform_pairs(platforms), ["left_platform", "right_platform", "compared", "key"]
 
-    def keys_of(df: DataFrame, key: str, compared: str) -> DataFrame:
-        return df.select("platform", "title", "n", "cut", F.col(key).alias("key"), F.lit(compared).alias("compared"))
-
-    def side(name: str) -> DataFrame:
-        """Every key of a title with what it is compared as: ``whole``, or the beginning of a title
-        that was cut off on the left or on the right."""
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        """Keys with what they are compared as: ``whole``, or the beginning of a title that was cut off on the
+        left or on the right."""
         other = "right" if name == "left" else "left"
-        parts = [
-            keys_of(keyed, "full_key", "whole"), keys_of(cut, "key", "whole"), keys_of(keyed, "cut_key", name),
-            keys_of(plain, "full_key", other), keys_of(plain, "head_key", other),
-        ]
-        rows = reduce(DataFrame.unionByName, parts).where("key <> ''")
-        return tag_platform_pairs(rows, pairs, name).select(
-            "left_platform", "right_platform", "compared", "key",
-            F.col("title").alias(f"{name}_title"), F.col("n").alias(f"{name}_rows"), F.col("cut").alias(f"{name}_cut"),
-        )
+        compared = F.when(F.col("kind") == "cut", name).when(F.col("kind") == "beginning", other).otherwise("whole")
+        return tag_platform_pairs(rows.withColumn("compared", compared), pairs, name)
+
+    def titles(name: str) -> DataFrame:
+        renamed = (F.col(c).alias(f"{name}_{to}") for c, to in (("title", "title"), ("n", "rows"), ("cut", "cut")))
+        return side(keyed, name).select(*match_on, *renamed)
 
-    candidates = split_hot_join(side("left"), side("right"), ["left_platform", "right_platform", "compared", "key"], **split)
+    counts = keyed.groupBy("platform", "kind", "key").agg(F.count("*").alias("n"))
+    candidates = split_hot_join(titles("left"), titles("right"), match_on, counts=(side(counts, "left"), side(counts, "right")), **split)
     strength = (
         F.when(F.col("compared") != "whole", 4)
         .when(F.col("left_title") == F.col("right_title"), 1)
