@@ -101,13 +101,16 @@ def _field(column: str) -> Column:
     else:
         value = _marked(value.cast("string"))
     value = F.coalesce(value, F.lit(NULL_MARKER))
-    return F.when(value.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+    # A byte order mark is quoted too: readers drop one that a file begins with.
+    return F.when(value.rlike('[,"\r\n]|^\ufeff'), F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
 
 
 def write_quoted_catalog(catalog: DataFrame, path: str) -> None:
-    """Write catalog rows as quoted files in a new folder, one file for each platform: ``platform=<name>/``."""
+    """Write catalog rows as quoted files in a new folder, each file for one platform: ``platform=<name>/``.
+
+    Every task writes the rows it holds to files of its own, so no task takes a whole platform."""
     records = catalog.select("platform", F.concat_ws(",", *map(_field, CATALOG_COLUMNS)).alias("value"))
-    records.repartition("platform").write.partitionBy("platform").text(path, lineSep="\n")
+    records.write.partitionBy("platform").text(path, lineSep="\n")
 
 
 def _unmarked(text: Column, separator: str = "") -> Column:

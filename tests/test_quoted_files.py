@@ -39,6 +39,22 @@ def test_every_row_comes_back_wherever_files_are_split(spark, split_bytes):
     assert spark_rows(load_quoted_exports(spark, exports, f"{folder}/store", split_bytes)) == spark_rows(catalog)
 
 
+def test_a_large_platform_is_written_by_several_tasks(spark):
+    rows = [("netflix", f"s{i}", "Movie", 'a,\n"b"', None, None, None, None, i, None, None, None, ["x", "y"]) for i in range(400)]
+    catalog, folder = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), LISTINGS_SCHEMA), _new_folder()
+    write_quoted_catalog(catalog, f"{folder}/exports")
+    exports = f"{folder}/exports/platform=netflix"
+    held = read_records(spark, exports).groupBy("source_file").count().collect()
+    assert sorted(r["count"] for r in held) == [100] * 4
+    assert spark_rows(load_quoted_exports(spark, {"netflix": exports}, f"{folder}/store", 5000)) == spark_rows(catalog)
+
+
+def test_a_file_that_begins_with_a_byte_order_mark_in_a_value_keeps_it(spark):
+    catalog, folder = spark.createDataFrame([("hulu", "\ufeffs1", *[None] * 11)], LISTINGS_SCHEMA), _new_folder()
+    write_quoted_catalog(catalog, f"{folder}/exports")
+    assert read_quoted_catalog(spark, f"{folder}/exports/platform=hulu", "hulu").first().show_id == "\ufeffs1"
+
+
 @pytest.mark.parametrize("split_bytes", [50, 5000])
 def test_records_equal_those_of_a_sequential_parser(spark, split_bytes):
     folder = _new_folder()
