catalog_history: shuffle the export lines once instead of three times

Symptom: catalog_history wrote and read 164 MB of shuffle for 27 MB of export lines.
Evidence: the lines were shuffled to join the list of last deliveries, again to drop repeated lines, and again to bring each show together; the list's size was unknown when the join was planned.
Fix: the job stores the list of last deliveries first, so Spark broadcasts it below its size limit and shuffles for it only above; repeated lines fall away where each show's last line is picked, and the export dates come from the list.
Effect: at 1 GB of input CPU 537 -> 427 s, shuffle 1.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 1950 -> 1543 s, shuffle 10.01 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.16 GB, longest task 27 -> 47 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 521 -> 419 s, shuffle 1.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.36 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -28,12 +28,21 @@ def any_year(value: Column) -> Column:
     return F.when(value.rlike(r"^[+-]?[0-9]+(\.0)?\z"), F.regexp_replace(value, r"\.0\z", "").try_cast("int"))
 
 
-def last_deliveries(lines: DataFrame) -> DataFrame:
+def newest_deliveries(lines: DataFrame) -> DataFrame:
+    """``platform, source_file, received_at`` of the last delivery of each file."""
+    return lines.groupBy("platform", "source_file").agg(F.max("received_at").alias("received_at"))
+
+
+def last_deliveries(lines: DataFrame, newest: DataFrame | None = None, once: bool = True) -> DataFrame:
     """``lines`` with their ``export_date``; of a file delivered again only the last delivery, and each of
-    its lines once. Files without an export date in their path are left out."""
-    last = lines.groupBy("platform", "source_file").agg(F.max("received_at").alias("received_at"))
-    dated = lines.join(last, ["platform", "source_file", "received_at"], "left_semi").withColumn("export_date", export_date(F.col("source_file")))
-    return dated.where(F.col("export_date").isNotNull()).dropDuplicates(["platform", "source_file", "line_no"])
+    its lines once. Files without an export date in their path are left out.
+
+    ``newest`` is the table of ``newest_deliveries``, if it is stored. Without ``once``, repeated lines stay,
+    for callers that group them anyway."""
+    newest = newest_deliveries(lines) if newest is None else newest
+    dated = lines.join(newest, ["platform", "source_file", "received_at"], "left_semi").withColumn("export_date", export_date(F.col("source_file")))
+    dated = dated.where(F.col("export_date").isNotNull())
+    return dated.dropDuplicates(["platform", "source_file", "line_no"]) if once else dated
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
@@ -80,14 +89,18 @@ def curated_and_rejected(lines: DataFrame) -> DataFrame:
     )
 
 
-def catalog_history(lines: DataFrame) -> DataFrame:
+def catalog_history(lines: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """``platform, valid_from, valid_to`` and the twelve fields: from which export to which each show was
     carried with the same details. ``valid_to`` is the first export without them, NULL if there is none.
 
-    A show whose lines in an export were all rejected keeps what it had in the export before.
+    A show whose lines in an export were all rejected keeps what it had in the export before. ``newest`` is the
+    table of ``newest_deliveries``, if it is stored.
     """
-    current = last_deliveries(lines)
-    dates = current.groupBy("platform").agg(F.array_sort(F.collect_set("export_date")).alias("dates"))
+    newest = newest_deliveries(lines) if newest is None else newest
+    files = newest.where(F.col("received_at").isNotNull()).select("platform", export_date(F.col("source_file")).alias("export_date"))
+    dates = files.groupBy("platform").agg(F.array_sort(F.collect_set("export_date")).alias("dates"))
+    # Only one line of a show counts in an export, so repeated ones need no shuffle of their own.
+    current = last_deliveries(lines, newest, once=False)
     seen = judged_lines(current).where(F.col("show_id").isNotNull()).repartition("platform", "show_id")
     # All of a show's lines are together from here on: the groups and the windows need no other shuffle.
     line = F.when(F.col("reason").isNull(), F.struct("source_file", "line_no"))

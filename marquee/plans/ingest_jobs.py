@@ -214,8 +214,12 @@ def catalog_curated(spark: SparkSession, tables_dir: str, target: str | None = N
 
 def catalog_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """From which export to which each show was carried, and with which details, stored for each platform."""
-    history = curation.catalog_history(Tables(spark, tables_dir).catalog_lines)
-    path = f"{target or new_run_dir(spark, 'catalog_history')}/history"
+    lines, root = Tables(spark, tables_dir).catalog_lines, target or new_run_dir(spark, "catalog_history")
+    # Stored first, so that Spark knows its size: lines are shuffled to join it only if it is too large to broadcast.
+    newest = curation.newest_deliveries(lines)
+    newest = spark.read.schema(newest.schema).parquet(f"{root}/{TableVersions(spark, root).write(newest, in_parts=False)}")
+    history = curation.catalog_history(lines, newest)
+    path = f"{root}/history"
     replace_partitions(history, path, "platform")
     return spark.read.schema(history.schema).parquet(path).select(history.columns)
 

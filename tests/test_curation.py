@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from marquee.operators.curation import catalog_history, judged_lines, last_deliveries
+from marquee.operators.curation import catalog_history, judged_lines, last_deliveries, newest_deliveries
 from marquee.plans.ingest_jobs import catalog_history as history_job
 from marquee.plans.updates import store_curated
 from marquee.schema import CATALOG_COLUMNS, CATALOG_LINES_SCHEMA
@@ -141,6 +141,22 @@ def test_history_tells_what_every_export_carried(lines):
     assert len(rows) == n_runs
 
 
+def test_history_leaves_out_lines_without_platform_file_or_arrival(spark, made_up):
+    file, at = "exports/hulu/2021-06-07/titles-0.csv", datetime.datetime(2021, 6, 8)
+    unnamed = [(None, 0, line("s1"), "hulu", at), (file, 0, line("s1"), None, at), (file, 0, line("s1"), "hulu", None)]
+    expected = spark_rows(catalog_history(made_up))
+    assert expected and spark_rows(catalog_history(made_up.union(spark.createDataFrame(unnamed, made_up.schema)))) == expected
+
+
+def test_history_shuffles_the_lines_once(spark, made_up):
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/newest"
+    newest_deliveries(made_up).write.parquet(folder)
+    history = catalog_history(made_up, spark.read.parquet(folder))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the lines by show and the export dates by platform
+    assert spark_rows(history) == spark_rows(catalog_history(made_up))
+
+
 def test_a_repeated_history_run_changes_nothing(spark, sf_dir):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = spark_rows(history_job(spark, sf_dir, target))
