@@ -72,20 +72,21 @@ def missed_lookup_help(requests: DataFrame, platforms: DataFrame, listings: Data
     names = platform_names(listings)
     asked = with_platform(distinct_requests(requests.where(F.col("kind").isin(*KINDS))), platforms).where(F.col("platform").isNotNull())
     asked = asked.groupBy("platform_id", "platform", "kind", "term").agg(F.count("*").alias("n_requests"))
-    missed = asked.join(names.withColumnRenamed("name", "term"), ["platform", "kind", "term"], "left_anti")
-
-    codes = platforms.select(F.col("code").alias("other")).distinct()
-    others = names.select(F.col("platform").alias("other"), "kind", F.col("name").alias("term")).join(F.broadcast(codes), "other", "left_semi")
-    carried = others.groupBy("kind", "term").agg(F.array_sort(F.collect_set("other")).alias("others"))  # a few platforms at most
-
-    # Names that differ only in what costs nothing are one entry, shown by the first of them.
-    index = names.groupBy("platform", "kind", plain(F.col("name")).alias("near")).agg(F.min("name").alias("name"))
-    index = index.withColumn("key", F.explode(deletion_keys(F.col("near"), max_distance)))
-    sought = missed.select("platform", "kind", "term", plain(F.col("term")).alias("plain")).distinct()
-    sought = sought.withColumn("key", F.explode(deletion_keys(F.col("plain"), max_distance)))
-    close = sought.join(index, ["platform", "kind", "key"]).withColumn("distance", F.levenshtein("plain", "near", max_distance))
-    best = close.where(F.col("distance").between(0, max_distance)).groupBy("platform", "kind", "term").agg(F.min(F.struct("distance", "name")).alias("best"))
-
-    found = missed.join(carried, ["kind", "term"], "left").join(best, ["platform", "kind", "term"], "left")
-    elsewhere = F.coalesce(F.array_remove("others", F.col("platform")), F.array().cast("array<string>"))
+    carried = names.groupBy("kind", "name").agg(F.array_sort(F.collect_set("platform")).alias("carriers"))  # a few platforms at most
+    missed = asked.join(carried.withColumnRenamed("name", "term"), ["kind", "term"], "left").where(~F.coalesce(F.array_contains("carriers", F.col("platform")), F.lit(False)))
+    missed = missed.withColumn("plain", plain(F.col("term")))
+
+    # Texts are compared once, whatever platforms have them or were asked: only texts and their keys are shuffled.
+    sought = missed.where(F.col("term").isNotNull()).select("kind", "plain").distinct().withColumn("key", F.explode(deletion_keys(F.col("plain"), max_distance)))
+    index = names.select("kind", plain(F.col("name")).alias("near")).distinct().withColumn("key", F.explode(deletion_keys(F.col("near"), max_distance)))
+    close = sought.join(index, ["kind", "key"]).withColumn("distance", F.levenshtein("plain", "near", max_distance))
+    close = close.where(F.col("distance").between(0, max_distance)).select("kind", "plain", "near", "distance").distinct()
+    # No name is NULL. Said so, no row is filtered for it, and both joins with the carried names use one shuffle of them.
+    near = F.coalesce(plain(F.col("name")), F.lit(""))
+    suggested = carried.withColumn("near", near).join(close, ["kind", "near"]).withColumn("platform", F.explode("carriers"))
+    best = suggested.groupBy("platform", "kind", "plain").agg(F.min(F.struct("distance", "name")).alias("best"))
+
+    codes = platforms.agg(F.collect_set("code").alias("codes"))
+    found = missed.join(best, ["platform", "kind", "plain"], "left").crossJoin(F.broadcast(codes))  # one row
+    elsewhere = F.coalesce(F.array_remove(F.array_intersect("carriers", "codes"), F.col("platform")), F.array().cast("array<string>"))
     return found.select("platform_id", "kind", "term", "n_requests", elsewhere.alias("elsewhere"), F.col("best.name").alias("suggestion"), F.col("best.distance").alias("distance"))

@@ -63,3 +63,18 @@ def test_odd_tables(spark):
     want = expected(t.search_requests.collect(), t.platforms.collect(), t.listings.collect(), 1)
     assert sorted(map(tuple, found), key=repr) == sorted(want, key=repr)
     assert any(r.suggestion for r in found) and any(r.elsewhere for r in found)
+
+
+def test_rows_without_platform_name_or_term(spark):
+    requests = spark.createDataFrame([(1, 1, "title", "Zebr"), (2, 1, "title", None), (2, 1, "title", None), (3, None, "title", "Zebr")], "request_id long, platform_id int, kind string, term string")
+    platforms = spark.createDataFrame([(1, "one"), (2, None)], "platform_id int, code string")
+    listings = spark.createDataFrame([(None, "Zebr", None), ("two", "Zebr", [None]), ("one", None, []), ("one", "Zebra", None)], "platform string, title string, director array<string>")
+    found = {tuple(r) for r in missed_lookup_help(requests, platforms, listings).select("term", "n_requests", "suggestion", "distance", F.size("elsewhere")).collect()}
+    assert found == {("Zebr", 1, "Zebra", 1, 0), (None, 1, None, None, 0)}
+
+
+def test_texts_are_compared_once_for_all_platforms(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    plan = missed_lookup_help(t.search_requests, t.platforms, t.listings)._jdf.queryExecution().optimizedPlan().toString()
+    by_key = [line for line in plan.splitlines() if "Join Inner" in line and "key#" in line]
+    assert len(by_key) == 1 and "platform#" not in by_key[0]
