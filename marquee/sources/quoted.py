@@ -3,8 +3,9 @@
 A line break ends a record only outside quotes, that is, after an even number of double quotes since the
 beginning of the file. Spark cuts a large file into splits, and a split alone does not show whether it begins
 inside a field. So the quotes of every split are counted first; their running sum tells how each split begins.
-Every task then puts the records of its own split together as it reads them. Only the pieces of records that
-cross from one split into the next are shuffled.
+Every task then puts the records of its own split together as it reads them. Only the lines of records that
+cross from one split into the next are shuffled. A pass of their own picks them; it is left out where no record
+crosses.
 
 The files follow the common rules: fields with a comma, a double quote or a line break stand in double quotes,
 and quotes inside them are doubled. ``write_quoted_catalog`` marks values so that every catalog row comes back
@@ -14,7 +15,7 @@ exactly: ``\\N`` is NULL, ``\\E`` an empty array, ``\\0`` a NULL element, ``\\s`
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,30 +32,23 @@ def _separator(column: str) -> str:
     return "\n" if column == "description" else "|"
 
 
-def _pieces(crossing: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Joins the lines of each split into records: those that lie in it whole, or else, if ``crossing``, its
-    pieces of records that cross its borders. ``begins`` marks a piece with the first line of its record."""
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, lines, begins, inside = None, [], True, False
-        for batch in batches:
-            found = []
-            for source, start, opened, odd, line in zip(batch.source_file, batch.start, batch.opened, batch.odd, batch.line):
-                if (source, start) != split:
-                    if lines and crossing:
-                        found.append((*split, begins, "\n".join(lines)))
-                    split, lines, begins, inside = (source, start), [], not opened, opened
-                lines.append(line)
-                inside ^= odd
-                if not inside:
-                    if begins != crossing:
-                        found.append((*split, begins, "\n".join(lines)))
-                    lines, begins = [], True
-            yield pd.DataFrame(found, columns=["source_file", "start", "begins", "record"])
-        if lines and crossing:
-            yield pd.DataFrame([(*split, begins, "\n".join(lines))], columns=["source_file", "start", "begins", "record"])
-
-    return join
+def _whole_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Joins the lines of whole records, which follow each other."""
+    lines, inside = [], False
+    for batch in batches:
+        found = []
+        for source, odd, line in zip(batch.source_file, batch.odd, batch.line):
+            lines.append(line)
+            inside ^= odd
+            if not inside:
+                found.append((source, "\n".join(lines)))
+                lines = []
+        yield pd.DataFrame(found, columns=["source_file", "record"])
+
+
+def _joined(order: str, text: str) -> Column:
+    """The texts of a group in their order, one on each line."""
+    return F.array_join(F.array_sort(F.collect_list(F.struct(order, text)))[text], "\n").alias("record")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -67,22 +61,28 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"),
         (F.length(F.regexp_replace("value", '[^"]+', "")) % 2 == 1).alias("odd"),
         F.col("value").alias("line"),
     )
-    before = Window.partitionBy("source_file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("source_file", "start").agg(F.count_if("odd").alias("odd"))
-    splits = splits.select("source_file", "start", (F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2 == 1).alias("opened"))
-    known = F.coalesce("opened", F.raise_error(F.lit("the files were split differently while they were read")).cast("boolean"))
-    placed = lines.join(F.broadcast(splits), ["source_file", "start"], "left").select("source_file", "start", known.alias("opened"), "odd", "line")
-
-    schema = "source_file string, start long, begins boolean, record string"
-    whole = placed.mapInPandas(_pieces(crossing=False), schema)
-    order = Window.partitionBy("source_file").orderBy("start", "begins")
-    crossing = placed.mapInPandas(_pieces(crossing=True), schema).withColumn("number", F.count_if("begins").over(order))
-    pieces = F.array_sort(F.collect_list(F.struct("start", "record")))
-    joined = crossing.groupBy("source_file", "number").agg(F.array_join(pieces["record"], "\n").alias("record"))
-    return whole.select("source_file", "record").union(joined.select("source_file", "record"))
+    # A line with an odd number of quotes turns from outside a field to inside, or back.
+    turn = F.when(F.col("odd"), F.col("at"))
+    splits = lines.groupBy("source_file", "start").agg(F.count(turn).alias("turns"), F.min(turn).alias("first"), F.max(turn).alias("last"))
+    so_far = Window.partitionBy("source_file").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    splits = splits.withColumn("total", F.sum("turns").over(so_far))
+    splits = splits.withColumn("opened", (F.col("total") - F.col("turns")) % 2 == 1).withColumn("left_open", (F.col("total") % 2 == 1) & (F.col("turns") > 0))
+    splits = splits.withColumn("number", F.count_if("left_open").over(so_far))  # of the last record that crosses a border
+
+    # Of records that cross borders, a split has the lines up to its first turn, from its last one on, or all.
+    ends, begins = F.col("opened") & (F.col("at") <= F.coalesce("first", "at")), F.col("left_open") & (F.col("at") >= F.col("last"))
+    known = F.coalesce(ends | begins, F.raise_error(F.lit("the files were split differently while they were read")).cast("boolean"))
+    within = lines.join(F.broadcast(splits.drop("number")), ["source_file", "start"], "left").where(~known)
+    whole = within.select("source_file", "odd", "line").mapInPandas(_whole_records, "source_file string, record string")
+
+    crossing = lines.join(F.broadcast(splits.where("opened OR left_open")), ["source_file", "start"]).where(ends | begins)
+    number = F.col("number") - (F.col("left_open") & ~begins).cast("int")
+    pieces = crossing.groupBy("source_file", number.alias("number"), "start").agg(_joined("at", "line"))
+    return whole.union(pieces.groupBy("source_file", "number").agg(_joined("start", "record")).select("source_file", "record"))
 
 
 def _marked(text: Column) -> Column:

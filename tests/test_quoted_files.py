@@ -71,6 +71,19 @@ def test_records_equal_those_of_a_sequential_parser(spark, split_bytes):
     assert sorted(found) == sorted(rows)
 
 
+def test_only_lines_of_whole_records_go_to_python(spark):
+    folder = _new_folder()
+    with open(f"{folder}/plain.csv", "w", encoding="utf-8", newline="") as out:
+        out.writelines(f'{i},"x, y"\n' for i in range(100))
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    records = read_records(reader, folder)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+    assert sorted(r.record for r in records.collect()) == sorted(f'{i},"x, y"' for i in range(100))
+    # No record crosses from one split into the next, so no pass looks for such records.
+    assert records._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("FileScan text") == 2
+
+
 def test_a_quote_that_never_closes_takes_the_rest_of_its_file_only(spark):
     folder = _new_folder()
     for name, text in (("a.csv", '1,x\n2,"open\n3,y\n'), ("b.csv", "4,z\r\n\n5,w")):
